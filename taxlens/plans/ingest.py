@@ -58,10 +58,9 @@ def ingest_receipt_lines(spark: SparkSession, data_dir: str, out: str | None = N
     clean = clean.checkpoint(eager=True)
     _write_partitioned(clean.where("is_valid"), f"{out}/clean", "sale_day", ["receipt_id", "line_no"])
     _write_partitioned(clean.where("NOT is_valid"), f"{out}/quarantine", "sale_day", ["receipt_id", "line_no"])
-    schema = clean.schema
-    back = (spark.read.schema(schema).parquet(f"{out}/clean")
-            .unionByName(spark.read.schema(schema).parquet(f"{out}/quarantine")))
-    return back.select(*RECEIPT_COLUMNS)
+    # The written tables hold exactly the checkpointed rows; return those
+    # rather than listing every day partition again.
+    return clean
 
 
 INGEST_RECEIPT_LINES_SQL = f"""
