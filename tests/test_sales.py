@@ -32,3 +32,35 @@ def test_matches_sql(spark, request, which, name, columns):
     rows = check_against_sql(spark, data_dir, df, sql, columns)
     if which == "sf001":
         assert rows, "expected a non-empty result"
+
+
+def test_approx_distinct_within_five_percent(spark, sf001):
+    from tests.conftest import duck
+    got = {(r["tin"], r["TIME_FLAG"]): r for r in sales.approx_distinct_operators(spark, sf001).collect()}
+    want = duck(sf001).execute(f"SELECT * FROM ({sales.APPROX_DISTINCT_OPERATORS_SQL}) q").fetchall()
+    assert len(got) == len(want)
+    ok = 0
+    for tin, tf, oins, receipts, n in want:
+        g = got[(tin, tf)]
+        assert g["n_lines"] == n
+        assert (g["approx_oins"] >= 1) == (oins >= 1) and (g["approx_receipts"] >= 1) == (receipts >= 1)
+        ok += abs(g["approx_oins"] - oins) <= 0.05 * oins and abs(g["approx_receipts"] - receipts) <= 0.05 * receipts
+    assert ok >= 0.95 * len(want)
+
+
+def test_approx_quantiles_are_amounts_within_rank_tolerance(spark, sf001):
+    from tests.conftest import duck
+    con = duck(sf001)
+    for r in sales.approx_amount_quantiles(spark, sf001).collect():
+        amounts = sorted(float(a) for (a,) in con.execute(
+            "SELECT amount FROM (SELECT DISTINCT * FROM receipt_lines) WHERE product_group = ? AND amount IS NOT NULL",
+            [r["product_group"]]).fetchall())
+        n = len(amounts)
+        assert r["n"] == n
+        tol = max(1, int(0.01 * n))
+        for p, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            v = float(v)
+            assert v in amounts
+            lo = sum(1 for a in amounts if a < v)
+            hi = sum(1 for a in amounts if a <= v)
+            assert lo - tol <= p * n <= hi + tol
