@@ -23,11 +23,14 @@ LINE_KEY = ["receipt_id", "line_no"]
 def distinct_lines(receipts: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Receipt lines once per ``(receipt_id, line_no)``, keeping only ``columns``.
 
-    Repeated deliveries of a line are exact copies, so any copy represents
-    the line. Selecting the needed columns first keeps the dedup shuffle narrow.
+    Repeated deliveries of a line are exact copies, so a distinct over the
+    key and the needed columns keeps one row per line. Unlike a key-only
+    ``dropDuplicates`` (which must pick a first value per column and plans as
+    a sort-based aggregate), this is a hash aggregate with map-side combining,
+    and selecting the needed columns first keeps the shuffle narrow.
     """
     cols = list(dict.fromkeys([*LINE_KEY, *(columns or receipts.columns)]))
-    return receipts.select(*cols).dropDuplicates(LINE_KEY)
+    return receipts.select(*cols).distinct()
 
 
 def with_tin(df: DataFrame, source: str = "tin", target: str = "tin") -> DataFrame:

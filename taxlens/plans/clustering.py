@@ -174,6 +174,9 @@ def peer_features(spark: SparkSession, data_dir: str, year: str = "2023", sector
         trading = entities_trading(spark, data_dir, codes).where(F.col("TIME_FLAG") == str(year))
         t = t.join(trading.select("tin", "TIME_FLAG"), ["tin", "TIME_FLAG"], "left_semi")
     sel = feat.select_feature_groups(t, columns_level1, groups={"product_columns": codes or []})
+    # Encoding, scaling and k-means each pass over the rows; cut the lineage
+    # once so they read the feature rows instead of re-running the fact aggregations.
+    sel = sel.checkpoint(eager=True)
     numeric = [c for c in NUMERIC + (codes or []) if c in sel.columns]
     categorical = [c for c in CATEGORICAL if c in sel.columns]
     return cl.assemble(sel, numeric, categorical), numeric, categorical
@@ -234,7 +237,6 @@ def run_clustering(spark: SparkSession, data_dir: str, request: Mapping | str |
     vec, numeric, categorical = peer_features(spark, data_dir, p["year"], p.get("sector"), p.get("ADG_code"),
                                               p.get("columns_level1"))
     target = p.get("target_column") or "productivity"
-    vec = vec.checkpoint(eager=True)
     ks = cl.choose_k(vec, list(candidates), seed)
     best = ks.where("is_best").first()
     k = best["k"] if best else 1

@@ -146,3 +146,75 @@ FROM audit_outcomes a LEFT JOIN cur ON cur.tin = {tin_sql('a.tin')}
 WHERE {tin_sql('a.tin')} IS NOT NULL
 GROUP BY ALL
 """
+
+
+def invoice_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier and month: purchases its buyers declare from it next to the revenue it reports.
+
+    A supplier whose buyers declare more purchases than it reports as
+    revenue (``over_declared``) is a classic under-reporting signal.
+    Invoices are summed per (supplier, month) before meeting the reports, so
+    a supplier with many buyers reaches the join as one row per month.
+    Cancelled invoices are left out; credit notes net.
+    """
+    inv = (Tables(spark, data_dir).purchase_invoices
+           .withColumns({"buyer_tin": normalize_tin("buyer_tin"), "supplier_tin": normalize_tin("supplier_tin")})
+           .where(F.col("buyer_tin").isNotNull() & F.col("supplier_tin").isNotNull()
+                  & (F.col("status") != "cancelled")))
+    declared = (inv.groupBy(F.col("supplier_tin").alias("tin"), F.trunc("invoice_date", "month").alias("month"))
+                .agg(F.sum("net_amount").alias("declared_purchases"), F.count_distinct("buyer_tin").alias("n_buyers")))
+    rep = latest_reports(Tables(spark, data_dir).tax_reports).select(
+        "tin", F.col("period_month").alias("month"), F.col("revenue").alias("reported_revenue"))
+    j = declared.join(rep, ["tin", "month"], "left")
+    gap = F.col("declared_purchases") - F.col("reported_revenue")
+    return j.select("tin", "month", "declared_purchases", "n_buyers", "reported_revenue", gap.alias("gap"),
+                    F.coalesce(gap > 0, F.lit(True)).alias("over_declared"))
+
+
+INVOICE_CHAIN_GAPS_SQL = f"""
+WITH {LATEST_REPORTS_CTE},
+d AS (SELECT {tin_sql('supplier_tin')} AS tin, CAST(date_trunc('month', invoice_date) AS DATE) AS month,
+             sum(net_amount) AS declared_purchases, count(DISTINCT {tin_sql('buyer_tin')}) AS n_buyers
+      FROM purchase_invoices
+      WHERE {tin_sql('buyer_tin')} IS NOT NULL AND {tin_sql('supplier_tin')} IS NOT NULL AND status <> 'cancelled'
+      GROUP BY ALL)
+SELECT d.tin, d.month, d.declared_purchases, d.n_buyers, l.revenue AS reported_revenue,
+       d.declared_purchases - l.revenue AS gap, coalesce(d.declared_purchases - l.revenue > 0, true) AS over_declared
+FROM d LEFT JOIN latest l ON l.tin = d.tin AND l.period_month = d.month
+"""
+
+
+def amended_report_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per taxpayer and year: months reported, months amended, their share and the revenue change of amendments.
+
+    A month is amended when a revision above 1 exists. The change is the
+    latest revision's revenue minus the original's (lowest revision, first
+    submitted), summed over amended months with both values known.
+    """
+    r = with_tin(Tables(spark, data_dir).tax_reports)
+    first_key = F.struct(-F.col("revision"), -F.unix_micros(F.col("submitted_at").cast("timestamp")),
+                         -F.col("report_id"))
+    last_key = F.struct(F.col("revision"), F.col("submitted_at"), -F.col("report_id"))
+    per_month = (r.groupBy("tin", "period_month")
+                 .agg(F.max("revision").alias("max_rev"), F.max_by("revenue", first_key).alias("original"),
+                      F.max_by("revenue", last_key).alias("latest")))
+    amended = F.col("max_rev") > 1
+    return (per_month.groupBy("tin", year_flag("period_month").alias("TIME_FLAG"))
+            .agg(F.count("*").alias("n_months"), F.count_if(amended).alias("n_amended"),
+                 F.sum(F.when(amended, F.col("latest") - F.col("original"))).alias("revenue_change"))
+            .withColumn("amended_share", F.col("n_amended") / F.col("n_months"))
+            .select("tin", "TIME_FLAG", "n_months", "n_amended", "amended_share", "revenue_change"))
+
+
+AMENDED_REPORT_RATE_SQL = f"""
+WITH r AS (SELECT * REPLACE ({tin_sql('tin')} AS tin) FROM tax_reports WHERE {tin_sql('tin')} IS NOT NULL),
+m AS (SELECT tin, period_month, max(revision) AS max_rev,
+             arg_min_null(revenue, (revision, submitted_at, report_id)) AS original,
+             arg_max_null(revenue, (revision, submitted_at, -report_id)) AS latest
+      FROM r GROUP BY ALL)
+SELECT tin, strftime(period_month, '%Y') AS TIME_FLAG, count(*) AS n_months,
+       count(*) FILTER (WHERE max_rev > 1) AS n_amended,
+       CAST(count(*) FILTER (WHERE max_rev > 1) AS DOUBLE) / count(*) AS amended_share,
+       sum(CASE WHEN max_rev > 1 THEN latest - original END) AS revenue_change
+FROM m GROUP BY ALL
+"""

@@ -351,7 +351,7 @@ FROM p
 # ---------------------------------------------------------------------------
 # Approximate dashboards.
 
-def approx_distinct_operators(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_operators(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimates of distinct operators and receipts per taxpayer and year.
 
     ``approx_count_distinct`` merges fixed-size sketches map-side, so a

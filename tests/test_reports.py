@@ -12,6 +12,9 @@ CASES = [
      ["tin", "TIME_FLAG", "total_net", "unregistered_net", "share", "n_unregistered"]),
     (reports, "reported_vs_receipt_revenue", ["tin", "month", "reported", "receipts_amount", "gap", "ratio"]),
     (reports, "audit_rate_by_sector", ["sector", "time_flag", "n_audits", "n_fraud", "n_pending", "fraud_rate"]),
+    (reports, "invoice_chain_gaps",
+     ["tin", "month", "declared_purchases", "n_buyers", "reported_revenue", "gap", "over_declared"]),
+    (reports, "amended_report_rate", ["tin", "TIME_FLAG", "n_months", "n_amended", "amended_share", "revenue_change"]),
     (quality, "normalize_tin_values", ["raw_tin", "tin", "n_rows"]),
     (quality, "normalize_product_codes", ["raw_code", "adg_code", "in_catalog", "n_rows"]),
     (quality, "validation_summary", ["table_name", "check", "n_failed", "n_rows"]),
