@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxlens.operators.features import _q
+from taxlens.operators.ranking import exact_medians, positions_in_group
 
 
 def encode_categories(df: DataFrame, columns: Sequence[str], key: Sequence[str] = ("tin",)) -> DataFrame:
@@ -81,17 +82,19 @@ def assemble(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str] =
     return Pipeline(stages=stages).fit(scaled).transform(scaled)
 
 
-def stable_order(df: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
+def stable_order(df: DataFrame, key: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Hash-partition on the key to a fixed count and sort within partitions.
 
     K-means initialisation samples by partition, so the same seed only gives
     the same clusters when rows sit in the same partitions in the same order.
+    The count defaults to the session's shuffle partitions.
     """
-    return df.repartition(partitions, *key).sortWithinPartitions(*key)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *key).sortWithinPartitions(*key)
 
 
 def cluster_entities(df: DataFrame, k: int, seed: int = 1, key: Sequence[str] = ("tin", "TIME_FLAG"),
-                     features: str = "features", partitions: int = 8) -> DataFrame:
+                     features: str = "features", partitions: int | None = None) -> DataFrame:
     """Assign each row to one of k clusters, with its Euclidean distance to the centre.
 
     Clusters are renumbered 0..k-1 in order of their smallest key, so the
@@ -113,7 +116,7 @@ def cluster_entities(df: DataFrame, k: int, seed: int = 1, key: Sequence[str] =
 
 
 def choose_k(df: DataFrame, candidates: Sequence[int], seed: int = 1, features: str = "features",
-             key: Sequence[str] = ("tin", "TIME_FLAG"), partitions: int = 8) -> DataFrame:
+             key: Sequence[str] = ("tin", "TIME_FLAG"), partitions: int | None = None) -> DataFrame:
     """Silhouette of a k-means fit for each candidate k; the best is marked, smallest k on ties.
 
     The input is checkpointed once (to the shared checkpoint folder) so the
@@ -140,33 +143,43 @@ def cluster_profile(df: DataFrame, columns: Sequence[str], cluster_col: str = "c
                     overall: str = "ALL") -> DataFrame:
     """Size, mean, median and sample deviation of each column per cluster and over all rows.
 
-    Columns are unpivoted to ``(cluster, feature, value)`` and aggregated with
-    grouping sets, so per-cluster and overall rows come from one pass.
+    Columns are unpivoted to ``(cluster, feature, value)``; counts, means and
+    deviations come from one grouping-sets aggregation, and exact medians
+    from a distributed ordering, so a cluster holding most rows is never
+    buffered in one task.
     """
     long = df.select(F.col(cluster_col).cast("string").alias("cluster"),
                      F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), _q(c).cast("double").alias("value"))
                                          for c in columns])).alias("kv")).select("cluster", "kv.*")
     agg = (long.groupingSets([["cluster", "feature"], ["feature"]], "cluster", "feature")
-           .agg(F.count("value").alias("n"), F.avg("value").alias("mean"), F.median("value").alias("median"),
-                F.stddev_samp("value").alias("std"), F.grouping("cluster").alias("_g")))
-    return agg.select(F.when(F.col("_g") == 1, F.lit(overall)).otherwise(F.col("cluster")).alias("cluster"),
-                      "feature", "n", "mean", "median", "std")
+           .agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
+                F.stddev_samp("value").alias("std"), F.grouping("cluster").alias("_g"))
+           .select(F.when(F.col("_g") == 1, F.lit(overall)).otherwise(F.col("cluster")).alias("cluster"),
+                   "feature", "n", "mean", "std"))
+    both = long.unionByName(long.withColumn("cluster", F.lit(overall)))
+    med = exact_medians(both, ["cluster", "feature"], "value")
+    return (agg.join(med, ["cluster", "feature"], "left")
+            .select("cluster", "feature", "n", "mean", "median", "std"))
 
 
 def peer_deviation(df: DataFrame, target: str, cluster_col: str = "cluster", key: str = "tin") -> DataFrame:
     """Each row's z-score and percent rank on ``target`` within its cluster.
 
     z is NULL without spread or without a value; ranks are computed over
-    the cluster's non-NULL values only (ties share the lowest rank).
+    the cluster's non-NULL values only (ties share the lowest rank). Ranks
+    come from a distributed ordering rather than a window over the whole
+    cluster.
     """
     x = _q(target).cast("double")
     stats = df.groupBy(cluster_col).agg(F.avg(x).alias("_m"), F.stddev_samp(x).alias("_s"))
-    j = df.join(stats, cluster_col, "left")
-    z = F.when(F.col("_s") > 0, (x - F.col("_m")) / F.col("_s"))
-    w = Window.partitionBy(cluster_col).orderBy(x)
-    ranked = j.where(x.isNotNull()).withColumn("pct_rank", F.percent_rank().over(w))
-    unranked = j.where(x.isNull()).withColumn("pct_rank", F.lit(None).cast("double"))
-    return ranked.unionByName(unranked).withColumn("z", z).drop("_m", "_s")
+    j = df.withColumn("_x", x).join(stats, cluster_col, "left")
+    z = F.when(F.col("_s") > 0, (F.col("_x") - F.col("_m")) / F.col("_s"))
+    ranked = positions_in_group(j.where(F.col("_x").isNotNull()), [cluster_col], "_x")
+    m = F.col("_n")
+    ranked = ranked.withColumn("pct_rank", F.when(m > 1, (F.col("_tie_pos") - 1) / (m - 1)).otherwise(F.lit(0.0)))
+    ranked = ranked.drop("_pos", "_tie_pos", "_n")
+    unranked = j.where(F.col("_x").isNull()).withColumn("pct_rank", F.lit(None).cast("double"))
+    return ranked.unionByName(unranked).withColumn("z", z).drop("_m", "_s", "_x")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:

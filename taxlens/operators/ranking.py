@@ -68,3 +68,29 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
         df = salted.withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= k).drop("_salt", "_r1")
     w2 = Window.partitionBy(*g).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w2).cast("int")).where(F.col(name) <= k)
+
+
+def positions_in_group(df: DataFrame, group: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Add ``_pos`` (1-based position of the row within its group, ascending ``value``),
+    ``_tie_pos`` (the lowest position among rows of the group with the same value) and ``_n``.
+
+    Positions come from one global range-partitioned ordering; group starts
+    and sizes are a small per-group aggregate, and tie positions a per-value
+    aggregate, so no task ever sorts or buffers a whole group.
+    """
+    numbered = global_row_number(df, [*[F.col(g) for g in group], F.col(value)], "_r", partitions)
+    starts = numbered.groupBy(*group).agg(F.min("_r").alias("_start"), F.count("*").alias("_n"))
+    ties = numbered.groupBy(*group, value).agg(F.min("_r").alias("_tie_r"))
+    j = numbered.join(starts, list(group)).join(ties, [*group, value])
+    return (j.withColumn("_pos", F.col("_r") - F.col("_start") + 1)
+            .withColumn("_tie_pos", F.col("_tie_r") - F.col("_start") + 1)
+            .drop("_r", "_start", "_tie_r"))
+
+
+def exact_medians(df: DataFrame, group: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for an even count), NULLs skipped."""
+    vals = df.where(F.col(value).isNotNull()).select(*group, value)
+    pos = positions_in_group(vals, group, value, partitions)
+    n = F.col("_n")
+    mid = (F.col("_pos") == F.floor((n + 1) / 2)) | (F.col("_pos") == F.floor((n + 2) / 2))
+    return pos.where(mid).groupBy(*group).agg(F.avg(F.col(value).cast("double")).alias("median"))

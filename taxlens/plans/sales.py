@@ -456,13 +456,17 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line keys delivered more than once, with their copy count and whether the copies agree."""
     raw = Tables(spark, data_dir).receipt_lines
     cols = [c for c in raw.columns if c not in ("receipt_id", "line_no")]
+    # Repeated keys first, with a hash count over the key alone; only their
+    # rows are then compared, so the full table is never sorted.
+    repeated = (raw.groupBy("receipt_id", "line_no").agg(F.count("*").alias("n_copies"))
+                .where(F.col("n_copies") > 1))
+    rows = raw.join(repeated.select("receipt_id", "line_no"), ["receipt_id", "line_no"], "left_semi")
     row = F.struct(*[F.col(c) for c in cols])
-    # Copies agree when the smallest and the largest row of the key are equal,
-    # NULL fields comparing equal; one aggregation, combined map-side.
-    return (raw.groupBy("receipt_id", "line_no")
-            .agg(F.count("*").alias("n_copies"), F.min(row).alias("lo"), F.max(row).alias("hi"),
-                 F.min_by(F.col("tin"), F.col("received_at")).alias("first_tin"))
-            .where(F.col("n_copies") > 1)
+    # Copies agree when the smallest and the largest row of the key are equal, NULL fields comparing equal.
+    cmp = (rows.groupBy("receipt_id", "line_no")
+           .agg(F.min(row).alias("lo"), F.max(row).alias("hi"),
+                F.min_by(F.col("tin"), F.col("received_at")).alias("first_tin")))
+    return (repeated.join(cmp, ["receipt_id", "line_no"])
             .select("receipt_id", "line_no", normalize_tin("first_tin").alias("tin"), "n_copies",
                     F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
 
