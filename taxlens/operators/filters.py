@@ -62,8 +62,12 @@ def filter_entities(df: DataFrame, tins, tin_col: str = "tin") -> DataFrame:
     return df.where(F.col(tin_col).isin(wanted))
 
 
+# The white space trimmed around ids, as in the column expressions (Java's \s).
+_SPACE = " \t\n\x0b\f\r"
+
+
 def _py_tin(value) -> str | None:
-    t = str(value).strip()
+    t = str(value).strip(_SPACE)
     return t.zfill(8) if t.isascii() and t.isdigit() and 1 <= len(t) <= 8 else None
 
 
@@ -77,7 +81,7 @@ def canonical_codes(codes) -> list[str] | None:
     out = set()
     for v in values:
         try:
-            d = Decimal(str(v).strip())
+            d = Decimal(str(v).strip(_SPACE))
         except InvalidOperation:
             continue
         if not d.is_finite():
