@@ -9,9 +9,11 @@ one-row table is needed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -93,17 +95,24 @@ def stable_order(df: DataFrame, key: Sequence[str], partitions: int | None = Non
     return df.repartition(n, *key).sortWithinPartitions(*key)
 
 
+def _kmeans(k: int, seed: int, features: str) -> KMeans:
+    return KMeans(k=k, seed=seed, featuresCol=features, predictionCol="_c", maxIter=50)
+
+
 def cluster_entities(df: DataFrame, k: int, seed: int = 1, key: Sequence[str] = ("tin", "TIME_FLAG"),
-                     features: str = "features", partitions: int | None = None) -> DataFrame:
+                     features: str = "features", partitions: int | None = None,
+                     model: KMeansModel | None = None) -> DataFrame:
     """Assign each row to one of k clusters, with its Euclidean distance to the centre.
 
     Clusters are renumbered 0..k-1 in order of their smallest key, so the
-    labels do not depend on the order k-means found the centres in.
+    labels do not depend on the order k-means found the centres in. A model
+    already fitted on the same rows (for example by ``fit_candidates``) is
+    applied as it is instead of being fitted again.
     """
-    data = stable_order(df, key, partitions)
-    model = KMeans(k=k, seed=seed, featuresCol=features, predictionCol="_c", maxIter=50).fit(data)
+    if model is None:
+        model = _kmeans(k, seed, features).fit(stable_order(df, key, partitions))
     centres = [c.tolist() for c in model.clusterCenters()]
-    out = model.transform(data)
+    out = model.transform(df)
     centre = F.element_at(F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres]), F.col("_c") + 1)
     diff = F.zip_with(vector_to_array(features), centre, lambda a, b: (a - b) * (a - b))
     dist = F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v))
@@ -115,28 +124,47 @@ def cluster_entities(df: DataFrame, k: int, seed: int = 1, key: Sequence[str] =
     return out.withColumn("cluster", F.element_at(relabel, F.col("_c")).cast("int")).drop("_c")
 
 
-def choose_k(df: DataFrame, candidates: Sequence[int], seed: int = 1, features: str = "features",
-             key: Sequence[str] = ("tin", "TIME_FLAG"), partitions: int | None = None) -> DataFrame:
-    """Silhouette of a k-means fit for each candidate k; the best is marked, smallest k on ties.
+def fit_candidates(df: DataFrame, candidates: Sequence[int], seed: int = 1, features: str = "features",
+                   key: Sequence[str] = ("tin", "TIME_FLAG"), partitions: int | None = None,
+                   parallelism: int = 4) -> tuple[DataFrame, dict[int, KMeansModel]]:
+    """Fit k-means for each candidate k and score it by silhouette; return the scores and the models.
 
-    The input is checkpointed once (to the shared checkpoint folder) so the
-    fits reuse it instead of recomputing its lineage.
+    The best k is marked, the smallest on ties. The input is checkpointed
+    once (to the shared checkpoint folder) so the fits reuse it instead of
+    recomputing its lineage, and up to ``parallelism`` fits run as
+    concurrent Spark jobs, the way a cross-validator fits its candidates:
+    each fit is a chain of small jobs over the same cached rows, so running
+    them side by side keeps the cluster busy. A fit depends only on its k,
+    the seed and the row layout, so the result does not depend on
+    ``parallelism``.
     """
     data = stable_order(df.select(*key, features), key, partitions).checkpoint(eager=True)
     ev = ClusteringEvaluator(featuresCol=features, predictionCol="_c", metricName="silhouette")
     n = data.count()
-    rows = []
-    for k in candidates:
-        if k < 2 or k >= n:
-            rows.append((int(k), None))
-            continue
-        model = KMeans(k=k, seed=seed, featuresCol=features, predictionCol="_c", maxIter=50).fit(data)
-        rows.append((int(k), float(ev.evaluate(model.transform(data)))))
+    fit_ks = [int(k) for k in dict.fromkeys(candidates) if 2 <= k < n]
+
+    def fit(k: int) -> tuple[int, KMeansModel, float]:
+        model = _kmeans(k, seed, features).fit(data)
+        return k, model, float(ev.evaluate(model.transform(data)))
+
+    workers = max(1, min(parallelism, len(fit_ks)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        fitted = list(pool.map(inheritable_thread_target(df.sparkSession)(fit), fit_ks))
+    models = {k: m for k, m, _ in fitted}
+    scores = {k: s for k, _, s in fitted}
+    rows = [(int(k), scores.get(int(k))) for k in candidates]
     scored = [r for r in rows if r[1] is not None]
     best = max(scored, key=lambda r: (round(r[1], 12), -r[0]))[0] if scored else None
-    spark = df.sparkSession
-    return spark.createDataFrame([(k, s, k == best) for k, s in rows],
-                                 "k int, silhouette double, is_best boolean")
+    table = df.sparkSession.createDataFrame([(k, s, k == best) for k, s in rows],
+                                            "k int, silhouette double, is_best boolean")
+    return table, models
+
+
+def choose_k(df: DataFrame, candidates: Sequence[int], seed: int = 1, features: str = "features",
+             key: Sequence[str] = ("tin", "TIME_FLAG"), partitions: int | None = None,
+             parallelism: int = 4) -> DataFrame:
+    """Silhouette of a k-means fit for each candidate k; the best is marked, smallest k on ties."""
+    return fit_candidates(df, candidates, seed, features, key, partitions, parallelism)[0]
 
 
 def cluster_profile(df: DataFrame, columns: Sequence[str], cluster_col: str = "cluster",

@@ -61,6 +61,27 @@ def metric_features(latest: DataFrame, columns=("var1", "var2", "var3")) -> Data
     return latest.groupBy("tin", year_flag("period_month").alias("TIME_FLAG")).agg(*aggs)
 
 
+def report_features(latest: DataFrame, metrics=("var1", "var2", "var3")) -> DataFrame:
+    """The report-based columns of the feature table from one yearly aggregation.
+
+    ``A41``, ``cost``, ``AVG_N_EMPLOYEES``, ``EMPLOYEE_CHANGE`` and each
+    metric's mean and ``_std``, per taxpayer-year, with the same meaning as
+    ``revenue_features``, ``employee_features`` and ``metric_features``.
+    Computing them together shuffles the latest reports once instead of once
+    per family.
+    """
+    aggs = [F.sum("revenue").alias("A41"), F.sum("cost").alias("cost"),
+            F.avg("n_employees").alias("AVG_N_EMPLOYEES")]
+    for c in metrics:
+        aggs += [F.avg(c).alias(c), F.stddev_samp(c).alias(f"{c}_std")]
+    yearly = latest.groupBy("tin", F.year("period_month").alias("y")).agg(*aggs)
+    w = Window.partitionBy("tin").orderBy("y")
+    prev_y, prev_v = F.lag("y").over(w), F.lag("AVG_N_EMPLOYEES").over(w)
+    change = F.when(prev_y == F.col("y") - 1, F.col("AVG_N_EMPLOYEES") - prev_v)
+    return yearly.select("tin", F.col("y").cast("string").alias("TIME_FLAG"), "A41", "cost", "AVG_N_EMPLOYEES",
+                         change.alias("EMPLOYEE_CHANGE"), *[x for c in metrics for x in (c, f"{c}_std")])
+
+
 def invoice_supplier_features(invoices: DataFrame) -> DataFrame:
     """Distinct suppliers per active month of a buyer, then their yearly mean and sample deviation.
 
@@ -139,9 +160,7 @@ def build_features(latest: DataFrame, lines: DataFrame | None, invoices: DataFra
     lines; ``invoices`` normalised invoices; ``registry`` raw registry rows.
     Count columns are 0 for a key without lines; other missing inputs are NULL.
     """
-    parts = [revenue_features(latest).drop("n_months"), employee_features(latest)]
-    if metrics:
-        parts.append(metric_features(latest))
+    parts = [report_features(latest, ("var1", "var2", "var3") if metrics else ())]
     if lines is not None:
         parts.append(count_features(lines).drop("n_receipts"))
     if invoices is not None:
@@ -168,8 +187,10 @@ def product_share_columns(lines: DataFrame, codes: list[str]) -> DataFrame:
     ``amount``. Pivoting over an explicit code list needs no extra pass to
     find the distinct codes.
     """
-    per = (lines.where(F.col("amount").isNotNull())
-           .groupBy("tin", year_flag("receipt_time").alias("TIME_FLAG"), "adg_code")
+    # Lines without an amount add nothing to any sum; they are not filtered
+    # out, so this branch reads the same distinct lines as the count
+    # features and Spark shares the one shuffle between them.
+    per = (lines.groupBy("tin", year_flag("receipt_time").alias("TIME_FLAG"), "adg_code")
            .agg(F.sum("amount").alias("amount")))
     total = F.sum("amount").over(Window.partitionBy(*KEY))
     shares = per.withColumn("share", F.when(total != 0, F.col("amount").cast("double") / total.cast("double")))

@@ -237,11 +237,11 @@ def run_clustering(spark: SparkSession, data_dir: str, request: Mapping | str |
     vec, numeric, categorical = peer_features(spark, data_dir, p["year"], p.get("sector"), p.get("ADG_code"),
                                               p.get("columns_level1"))
     target = p.get("target_column") or "productivity"
-    ks = cl.choose_k(vec, list(candidates), seed)
+    ks, models = cl.fit_candidates(vec, list(candidates), seed)
     best = ks.where("is_best").first()
-    k = best["k"] if best else 1
-    assigned = cl.cluster_entities(vec, k, seed) if best else vec.withColumn("cluster", F.lit(0)).withColumn(
-        "distance", F.lit(0.0))
+    # The winning fit is applied as it is; fitting k again would repeat the same work.
+    assigned = (cl.cluster_entities(vec, best["k"], seed, model=models[best["k"]]) if best
+                else vec.withColumn("cluster", F.lit(0)).withColumn("distance", F.lit(0.0)))
     keep = ["tin", "TIME_FLAG", "cluster", "distance", *[c for c in ("productivity", "profitability") if c in assigned.columns]]
     assigned = assigned.select(*keep)
     report = cl.peer_deviation(assigned, target) if target in assigned.columns else assigned
