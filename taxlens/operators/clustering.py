@@ -9,10 +9,8 @@ one-row table is needed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 
 from taxlens.operators.features import _q
 from taxlens.operators.ranking import exact_medians, positions_in_group
+from taxlens.session import run_concurrently
 
 
 def encode_categories(df: DataFrame, columns: Sequence[str], key: Sequence[str] = ("tin",)) -> DataFrame:
@@ -147,9 +146,7 @@ def fit_candidates(df: DataFrame, candidates: Sequence[int], seed: int = 1, feat
         model = _kmeans(k, seed, features).fit(data)
         return k, model, float(ev.evaluate(model.transform(data)))
 
-    workers = max(1, min(parallelism, len(fit_ks)))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        fitted = list(pool.map(inheritable_thread_target(df.sparkSession)(fit), fit_ks))
+    fitted = run_concurrently(df.sparkSession, [(lambda k=k: fit(k)) for k in fit_ks], parallelism)
     models = {k: m for k, m, _ in fitted}
     scores = {k: s for k, _, s in fitted}
     rows = [(int(k), scores.get(int(k))) for k in candidates]

@@ -78,7 +78,12 @@ def positions_in_group(df: DataFrame, group: Sequence[str], value: str, partitio
     and sizes are a small per-group aggregate, and tie positions a per-value
     aggregate, so no task ever sorts or buffers a whole group.
     """
-    numbered = global_row_number(df, [*[F.col(g) for g in group], F.col(value)], "_r", partitions)
+    # A hash of the whole row breaks ties in the ordering, so a group where
+    # many rows share one value is still split over several range
+    # partitions; tie positions are the minimum per value, so the order
+    # among equal values does not matter.
+    spread = F.xxhash64(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns])
+    numbered = global_row_number(df, [*[F.col(g) for g in group], F.col(value), spread], "_r", partitions)
     starts = numbered.groupBy(*group).agg(F.min("_r").alias("_start"), F.count("*").alias("_n"))
     ties = numbered.groupBy(*group, value).agg(F.min("_r").alias("_tie_r"))
     j = numbered.join(starts, list(group)).join(ties, [*group, value])

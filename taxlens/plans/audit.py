@@ -14,7 +14,7 @@ from taxlens.operators.ranking import global_row_number, top_k_per_group
 from taxlens.operators.filters import year_bounds
 from taxlens.plans.features import FEATURE_TABLE_COLUMNS, build_feature_table, invoices_normalised
 from taxlens.plans.sqlparts import CURRENT_REGISTRY_CTE, LATEST_REPORTS_CTE, tin_sql
-from taxlens.session import run_dir
+from taxlens.session import run_concurrently, run_dir
 from taxlens.sources.requests import clean_tins, is_json_object, json_list
 from taxlens.sources.tables import Tables
 
@@ -177,22 +177,29 @@ def run_audit(spark: SparkSession, data_dir: str, year: str = "2024", tins: Data
     audits = with_tin(t.audit_outcomes)
     requested = (tins if tins is not None else with_tin(t.taxpayer_registry.select("tin"))).select("tin").distinct()
 
-    model = _load_or_fit(spark, model_path or f"{out}/model", feats, audits, str(year))
-    of_year = feats.where(F.col("TIME_FLAG") == str(year))
-    have = of_year.join(requested, "tin", "left_semi")
-    scored = au.score_risk(model, have, keep=["tin"]).checkpoint(eager=True)
-    ranked = global_row_number(scored, [F.col("risk").desc(), F.col("tin")], "rank")
-    result = (requested.join(ranked, "tin", "left")
-              .select("tin", F.lit(str(year)).alias("time_flag"), "risk", "rank",
-                      F.when(F.col("risk").isNotNull(), "scored").otherwise("no_features").alias("status")))
-    result.write.mode("overwrite").parquet(f"{out}/scores")
-
-    prev = str(int(year) - 1)
-    held = au.train_risk_model(au.training_pairs(feats, audits, prev))
-    test = au.training_pairs(feats.where(F.col("TIME_FLAG") == prev), audits, year)
-    metrics = au.evaluate_scores(au.score_risk(held, test, keep=["tin", "is_fraud"]), "risk", "is_fraud")
-    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
-    return spark.read.schema(result.schema).parquet(f"{out}/scores")
+    def score_year() -> None:
+        model = _load_or_fit(spark, model_path or f"{out}/model", feats, audits, str(year))
+        of_year = feats.where(F.col("TIME_FLAG") == str(year))
+        have = of_year.join(requested, "tin", "left_semi")
+        scored = au.score_risk(model, have, keep=["tin"]).checkpoint(eager=True)
+        ranked = global_row_number(scored, [F.col("risk").desc(), F.col("tin")], "rank")
+        (requested.join(ranked, "tin", "left")
+         .select("tin", F.lit(str(year)).alias("time_flag"), "risk", "rank",
+                 F.when(F.col("risk").isNotNull(), "scored").otherwise("no_features").alias("status"))
+         .write.mode("overwrite").parquet(f"{out}/scores"))
+
+    def held_out_metrics() -> None:
+        prev = str(int(year) - 1)
+        held = au.train_risk_model(au.training_pairs(feats, audits, prev))
+        test = au.training_pairs(feats.where(F.col("TIME_FLAG") == prev), audits, year)
+        metrics = au.evaluate_scores(au.score_risk(held, test, keep=["tin", "is_fraud"]), "risk", "is_fraud")
+        metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+
+    # The scoring model and the held-out model are independent fits over the
+    # same written features; they run as concurrent Spark jobs.
+    run_concurrently(spark, [score_year, held_out_metrics])
+    schema = "tin string, time_flag string, risk double, rank int, status string"
+    return spark.read.schema(schema).parquet(f"{out}/scores")
 
 
 def _load_or_fit(spark: SparkSession, path: str, feats: DataFrame, audits: DataFrame, year: str) -> PipelineModel:
@@ -231,18 +238,21 @@ def score_audit_requests(spark: SparkSession, data_dir: str, model_paths: dict[s
     audits = with_tin(t.audit_outcomes)
     req = audit_requests(spark, data_dir).checkpoint(eager=True)
     years = sorted(r["time_flag"] for r in req.select("time_flag").distinct().collect() if r["time_flag"])
+    fit_years = [y for y in years
+                 if (model_paths or {}).get(y) or au.training_pairs(feats, audits, y).limit(1).count() > 0]
+    # One model per requested year, fitted (or loaded) concurrently.
+    models = dict(zip(fit_years, run_concurrently(spark, [
+        (lambda y=y: _load_or_fit(spark, (model_paths or {}).get(y, f"{out}/model_{y}"), feats, audits, y))
+        for y in fit_years])))
     parts = []
     for y in years:
-        path = (model_paths or {}).get(y, f"{out}/model_{y}")
         wanted = req.where(F.col("time_flag") == y)
         have = feats.where(F.col("TIME_FLAG") == y).join(wanted.select("tin").distinct(), "tin", "left_semi")
-        labelled = au.training_pairs(feats, audits, y)
-        if labelled.limit(1).count() == 0 and not (model_paths or {}).get(y):
+        if y not in models:
             # No known outcome precedes the year: there is nothing to learn from.
             scored = have.select("tin", F.lit(None).cast("double").alias("risk"), F.lit(True).alias("_no_model"))
         else:
-            model = _load_or_fit(spark, path, feats, audits, y)
-            scored = au.score_risk(model, have, keep=["tin"]).withColumn("_no_model", F.lit(False))
+            scored = au.score_risk(models[y], have, keep=["tin"]).withColumn("_no_model", F.lit(False))
         present = have.select("tin", F.lit(True).alias("_has"))
         parts.append(wanted.join(scored, "tin", "left").join(present, "tin", "left"))
     if not parts:

@@ -43,14 +43,16 @@ SELECT raw_tin, {tin_sql('raw_tin')} AS tin, count(*) AS n_rows FROM v WHERE raw
 def normalize_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw product-code spelling, its canonical text and whether the catalogue lists it.
 
-    The catalogue is a fixed list of a few dozen codes, so it is broadcast.
+    The catalogue is a short list; the planner broadcasts it when its
+    measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
+    shuffles both sides otherwise, so a larger catalogue still joins.
     """
     t = Tables(spark, data_dir)
     raw = (t.receipt_lines.where(F.col("adg_code").isNotNull())
            .groupBy(F.col("adg_code").alias("raw_code")).agg(F.count("*").alias("n_rows"))
            .withColumn("adg_code", normalize_product_code("raw_code")))
     cat = t.product_codes.select("adg_code", F.lit(True).alias("listed")).distinct()
-    return (raw.join(F.broadcast(cat), "adg_code", "left")
+    return (raw.join(cat, "adg_code", "left")
             .select("raw_code", "adg_code", F.coalesce(F.col("listed"), F.lit(False)).alias("in_catalog"), "n_rows"))
 
 
@@ -63,9 +65,14 @@ FROM r
 
 
 def _dup_rows(df: DataFrame) -> DataFrame:
-    """Rows beyond the first of each group of identical rows (NULLs compare equal)."""
+    """Rows beyond the first of each group of identical rows (NULLs compare equal), and all rows.
+
+    The per-row-content counts sum to the table's row count, so one grouped
+    pass gives both numbers.
+    """
     return (df.groupBy(*df.columns).count()
-            .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n")))
+            .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n"),
+                 F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows")))
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +102,9 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "table_name", F.col("c.check").alias("check"), F.col("c.n_failed").alias("n_failed"), "n_rows")
     dups = []
     for table in ("receipt_lines", "taxpayer_registry"):
-        df = getattr(t, table)
-        n = df.agg(F.count("*").alias("n_rows"))
-        dups.append(_dup_rows(df).select(F.lit(table).alias("table_name"), F.lit("duplicate_row").alias("check"),
-                                         F.col("n").alias("n_failed"))
-                    .join(n.select(F.lit(table).alias("table_name"), "n_rows"), "table_name"))
+        dups.append(_dup_rows(getattr(t, table)).select(
+            F.lit(table).alias("table_name"), F.lit("duplicate_row").alias("check"), F.col("n").alias("n_failed"),
+            "n_rows"))
     return reduce(DataFrame.unionByName, [rows, *dups])
 
 

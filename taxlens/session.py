@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: wall-clock times are compared in UTC, and AQE
@@ -55,3 +58,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/taxlens/{job}/{uuid.uuid4().hex}"
+
+
+def run_concurrently(spark: SparkSession, steps: Sequence[Callable[[], object]], parallelism: int = 4) -> list:
+    """Run independent driver-side steps (each launching its own Spark jobs) side by side.
+
+    Used where a job fits several independent models over data already
+    written: each fit is a chain of small Spark jobs, and submitting them
+    together keeps the cluster busy. Returns the steps' results in order;
+    an exception in any step is raised here.
+    """
+    if not steps:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(steps)))) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [f.result() for f in futures]
