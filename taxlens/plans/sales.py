@@ -452,6 +452,52 @@ GROUP BY ALL
 """
 
 
+# Payment types a cash register records; anything else (or NULL) counts as other.
+PAYMENT_TYPES = ["cash", "card", "mixed", "voucher"]
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt amount per taxpayer and year split by payment type, with the cash share.
+
+    A seller taking far more cash than its peers is a classic sign of sales
+    kept off the books. Returns count with their negative amounts, so the
+    sums are net sales. Lines without an amount are skipped. Each split is a
+    conditional sum in one aggregation, so the plan has one shuffle on
+    ``(tin, TIME_FLAG)`` after map-side combining, however many lines a
+    single seller has.
+    """
+    lines = _lines(spark, data_dir, ["receipt_time", "amount", "payment_type"],
+                   lambda df: df.where(F.col("amount").isNotNull()))
+    pay = F.lower(F.trim(F.col("payment_type")))
+    a = F.col("amount")
+    splits = [F.coalesce(F.sum(F.when(pay == t, a)), F.lit(0)).cast("decimal(24,2)").alias(f"{t}_amount")
+              for t in PAYMENT_TYPES]
+    other = F.coalesce(F.sum(F.when(pay.isNull() | ~pay.isin(PAYMENT_TYPES), a)), F.lit(0))
+    per = (lines.groupBy("tin", year_flag("receipt_time").alias("TIME_FLAG"))
+           .agg(*splits, other.cast("decimal(24,2)").alias("other_amount"),
+                F.sum(a).cast("decimal(24,2)").alias("total_amount"),
+                F.count_distinct("receipt_id").alias("n_receipts")))
+    total = F.col("total_amount")
+    return per.withColumn("cash_share", F.when(total != 0, F.col("cash_amount").cast("double")
+                                               / total.cast("double")))
+
+
+PAYMENT_MIX_SQL = f"""
+WITH {LINES_CTE},
+p AS (SELECT {tin_sql('tin')} AS tin, CAST(year(receipt_time) AS VARCHAR) AS TIME_FLAG,
+             coalesce(sum(amount) FILTER (WHERE lower(trim(payment_type)) = 'cash'), 0) AS cash_amount,
+             coalesce(sum(amount) FILTER (WHERE lower(trim(payment_type)) = 'card'), 0) AS card_amount,
+             coalesce(sum(amount) FILTER (WHERE lower(trim(payment_type)) = 'mixed'), 0) AS mixed_amount,
+             coalesce(sum(amount) FILTER (WHERE lower(trim(payment_type)) = 'voucher'), 0) AS voucher_amount,
+             coalesce(sum(amount) FILTER (WHERE payment_type IS NULL OR lower(trim(payment_type))
+                                          NOT IN ('cash', 'card', 'mixed', 'voucher')), 0) AS other_amount,
+             sum(amount) AS total_amount, count(DISTINCT receipt_id) AS n_receipts
+      FROM lines WHERE {tin_sql('tin')} IS NOT NULL AND amount IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN total_amount <> 0 THEN CAST(cash_amount AS DOUBLE) / CAST(total_amount AS DOUBLE) END AS cash_share
+FROM p
+"""
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line keys delivered more than once, with their copy count and whether the copies agree."""
     raw = Tables(spark, data_dir).receipt_lines

@@ -19,6 +19,8 @@ CASES = [
     ("hour_of_day_profile", ["sector", "hour", "amount_sum", "share"]),
     ("arrival_lag_profile", ["sale_month", "bucket", "n_lines", "max_lag_hours"]),
     ("receipt_amount_checks", ["tin", "TIME_FLAG", "n_lines", "n_returns", "n_zero", "n_mismatch", "n_missing"]),
+    ("payment_mix", ["tin", "TIME_FLAG", "cash_amount", "card_amount", "mixed_amount", "voucher_amount",
+                     "other_amount", "total_amount", "n_receipts", "cash_share"]),
     ("duplicate_deliveries", ["receipt_id", "line_no", "tin", "n_copies", "identical"]),
 ]
 
@@ -64,3 +66,40 @@ def test_approx_quantiles_are_amounts_within_rank_tolerance(spark, sf001):
             lo = sum(1 for a in amounts if a < v)
             hi = sum(1 for a in amounts if a <= v)
             assert lo - tol <= p * n <= hi + tol
+
+
+def test_payment_mix_small_table(spark, tmp_path):
+    """Hand-built lines: odd payment spellings, a NULL type, a repeated line, a return and a NULL amount."""
+    import datetime as dt
+    import decimal
+
+    from taxlens.sources.tables import RECEIPT_LINES
+
+    t = dt.datetime(2023, 5, 1, 10, 0)
+    d = decimal.Decimal
+    base = dict(crn="KKM1", oin="OP1", receipt_time=t, received_at=t, adg_code="2710.0", product_group="FUEL",
+                quantity=d("1.000"), unit_price=d("1.00"))
+    rows = [
+        dict(receipt_id=1, line_no=1, tin="7", amount=d("10.00"), payment_type="cash"),
+        dict(receipt_id=1, line_no=1, tin="7", amount=d("10.00"), payment_type="cash"),  # repeated delivery
+        dict(receipt_id=1, line_no=2, tin=" 00000007", amount=d("5.00"), payment_type=" CASH "),
+        dict(receipt_id=2, line_no=1, tin="00000007", amount=d("20.00"), payment_type="card"),
+        dict(receipt_id=3, line_no=1, tin="00000007", amount=d("-5.00"), payment_type="card"),
+        dict(receipt_id=4, line_no=1, tin="00000007", amount=d("3.00"), payment_type=None),
+        dict(receipt_id=5, line_no=1, tin="00000007", amount=d("2.00"), payment_type="crypto"),
+        dict(receipt_id=6, line_no=1, tin="00000007", amount=None, payment_type="cash"),
+        dict(receipt_id=7, line_no=1, tin="00000002", amount=d("4.00"), payment_type="voucher"),
+        dict(receipt_id=8, line_no=1, tin="00000002", amount=d("-4.00"), payment_type="mixed"),
+        dict(receipt_id=9, line_no=1, tin="bad", amount=d("1.00"), payment_type="cash"),
+    ]
+    full = [{**base, **r} for r in rows]
+    spark.createDataFrame(full, RECEIPT_LINES).write.parquet(str(tmp_path / "receipt_lines.parquet"))
+    got = {r["tin"]: r for r in sales.payment_mix(spark, str(tmp_path)).collect()}
+    assert set(got) == {"00000007", "00000002"}
+    a = got["00000007"]
+    assert (a["cash_amount"], a["card_amount"], a["other_amount"], a["total_amount"]) == (15, 15, 5, 35)
+    assert a["n_receipts"] == 5
+    assert abs(a["cash_share"] - 15 / 35) < 1e-12
+    b = got["00000002"]
+    assert (b["voucher_amount"], b["mixed_amount"], b["total_amount"]) == (4, -4, 0)
+    assert b["cash_share"] is None
