@@ -470,16 +470,21 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
                    lambda df: df.where(F.col("amount").isNotNull()))
     pay = F.lower(F.trim(F.col("payment_type")))
     a = F.col("amount")
-    splits = [F.coalesce(F.sum(F.when(pay == t, a)), F.lit(0)).cast("decimal(24,2)").alias(f"{t}_amount")
-              for t in PAYMENT_TYPES]
-    other = F.coalesce(F.sum(F.when(pay.isNull() | ~pay.isin(PAYMENT_TYPES), a)), F.lit(0))
-    per = (lines.groupBy("tin", year_flag("receipt_time").alias("TIME_FLAG"))
-           .agg(*splits, other.cast("decimal(24,2)").alias("other_amount"),
-                F.sum(a).cast("decimal(24,2)").alias("total_amount"),
-                F.count_distinct("receipt_id").alias("n_receipts")))
-    total = F.col("total_amount")
-    return per.withColumn("cash_share", F.when(total != 0, F.col("cash_amount").cast("double")
-                                               / total.cast("double")))
+    names = [*PAYMENT_TYPES, "other"]
+    conds = [pay == t for t in PAYMENT_TYPES] + [pay.isNull() | ~pay.isin(PAYMENT_TYPES)]
+    # Sum per receipt first, then per taxpayer-year: the receipt count is a
+    # plain row count of the first level, so no distinct-count expansion is
+    # needed, and the first shuffle (keyed by receipt) spreads a very large
+    # seller over many tasks.
+    per_receipt = (lines.groupBy("tin", year_flag("receipt_time").alias("TIME_FLAG"), "receipt_id")
+                   .agg(*[F.sum(F.when(c, a)).alias(n) for n, c in zip(names, conds)]))
+    per = (per_receipt.groupBy("tin", "TIME_FLAG")
+           .agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(24,2)").alias(f"{n}_amount") for n in names],
+                F.count("*").alias("n_receipts")))
+    total = sum((F.col(f"{n}_amount") for n in names[1:]), F.col(f"{names[0]}_amount")).cast("decimal(24,2)")
+    return per.select("tin", "TIME_FLAG", *[f"{n}_amount" for n in names], total.alias("total_amount"),
+                      "n_receipts",
+                      F.when(total != 0, F.col("cash_amount").cast("double") / total.cast("double")).alias("cash_share"))
 
 
 PAYMENT_MIX_SQL = f"""
