@@ -11,12 +11,14 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, the end of the text: Java's $ also matches before a
+# final line terminator (including U+0085), which would let '0\x85' pass.
 # Leading and trailing white space (Java's \s: space, tab, newlines, form feed).
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"^\s+|\s+\z"
 # A taxpayer number is 1 to 8 ASCII digits once trimmed.
-_TIN_PATTERN = r"^[0-9]{1,8}$"
+_TIN_PATTERN = r"^[0-9]{1,8}\z"
 # A product code is a plain decimal number: optional sign, digits, optional fraction.
-_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 TIN_WIDTH = 8
 
 
@@ -58,7 +60,7 @@ def normalize_product_code(c: Column | str) -> Column:
     """
     t = clean_text(c)
     as_text = t.try_cast("decimal(38,10)").cast("string")
-    stripped = F.regexp_replace(as_text, r"0+$", "")
+    stripped = F.regexp_replace(as_text, r"0+\z", "")
     canonical = F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped)
     # Plain notation never carries a sign on zero.
     canonical = F.when(canonical == "-0.0", F.lit("0.0")).otherwise(canonical)
