@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxlens.functions import normalize_tin, year_flag
@@ -218,3 +218,46 @@ SELECT tin, strftime(period_month, '%Y') AS TIME_FLAG, count(*) AS n_months,
        sum(CASE WHEN max_rev > 1 THEN latest - original END) AS revenue_change
 FROM m GROUP BY ALL
 """
+
+
+def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a taxpayer sold through its cash registers but filed no monthly report.
+
+    One row per such (tin, month) with the month's line count and sales
+    amount, and ``last_filed_month``, the latest earlier month the taxpayer
+    did report (NULL if none): the list a compliance team works through to
+    chase non-filers. Any revision counts as filed. Sales and filed months
+    are each reduced to (tin, month) rows before they meet, so the
+    look-back is a window over one taxpayer's months (a few dozen rows),
+    never over its lines.
+    """
+    lines = receipt_lines_clean(spark, data_dir, ["receipt_time", "amount"])
+    sales = (lines.groupBy("tin", F.trunc(F.to_date("receipt_time"), "month").alias("month"))
+             .agg(F.count("*").alias("n_lines"), F.sum("amount").alias("receipts_amount"),
+                  F.lit(False).alias("filed")))
+    filed = (with_tin(Tables(spark, data_dir).tax_reports.select("tin", "period_month"))
+             .select("tin", F.trunc("period_month", "month").alias("month"),
+                     F.lit(None).cast("long").alias("n_lines"),
+                     F.lit(None).cast(sales.schema["receipts_amount"].dataType).alias("receipts_amount"),
+                     F.lit(True).alias("filed")))
+    months = (sales.unionByName(filed).groupBy("tin", "month")
+              .agg(F.max("filed").alias("filed"), F.max("n_lines").alias("n_lines"),
+                   F.first("receipts_amount", ignorenulls=True).alias("receipts_amount")))
+    before = Window.partitionBy("tin").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("filed"), F.col("month"))).over(before)
+    return (months.withColumn("last_filed_month", last)
+            .where(~F.col("filed") & F.col("n_lines").isNotNull())
+            .select("tin", "month", "n_lines", "receipts_amount", "last_filed_month"))
+
+
+MISSING_REPORTS_SQL = f"""
+WITH {LINES_CTE},
+s AS (SELECT {tin_sql('tin')} AS tin, CAST(date_trunc('month', receipt_time) AS DATE) AS month,
+             count(*) AS n_lines, sum(amount) AS receipts_amount
+      FROM lines WHERE {tin_sql('tin')} IS NOT NULL GROUP BY ALL),
+r AS (SELECT DISTINCT {tin_sql('tin')} AS tin, CAST(date_trunc('month', period_month) AS DATE) AS month
+      FROM tax_reports WHERE {tin_sql('tin')} IS NOT NULL)
+SELECT s.tin, s.month, s.n_lines, s.receipts_amount,
+       (SELECT max(r2.month) FROM r r2 WHERE r2.tin = s.tin AND r2.month < s.month) AS last_filed_month
+FROM s WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.tin = s.tin AND r.month = s.month)
+"""
