@@ -50,12 +50,12 @@ def test_missing_reports_small_tables(spark, tmp_path):
              line(5, "00000007", "2023-04-30 23:59", d("2.50")), line(6, "00000002", "2023-05-02 08:00", d("3.00")),
              line(7, "x7", "2023-06-02 08:00", d("3.00"))]
     t0 = dt.datetime(2023, 6, 1)
-    reports = [(1, "7", dt.date(2023, 1, 1), 1, t0, 3, d("10.00"), d("5.00"), None, None, None),
+    filed = [(1, "7", dt.date(2023, 1, 1), 1, t0, 3, d("10.00"), d("5.00"), None, None, None),
                (2, "00000007", dt.date(2023, 3, 1), 1, t0, 3, d("1.00"), d("1.00"), None, None, None),
                (3, "00000007", dt.date(2023, 3, 1), 2, t0, 3, d("2.00"), d("1.00"), None, None, None),
                (4, "00000009", dt.date(2023, 2, 1), 1, t0, 1, d("0.00"), d("0.00"), None, None, None)]
     spark.createDataFrame(lines, RECEIPT_LINES).write.parquet(str(tmp_path / "receipt_lines.parquet"))
-    spark.createDataFrame(reports, TAX_REPORTS).write.parquet(str(tmp_path / "tax_reports.parquet"))
+    spark.createDataFrame(filed, TAX_REPORTS).write.parquet(str(tmp_path / "tax_reports.parquet"))
     got = sorted((r["tin"], str(r["month"]), r["n_lines"], r["receipts_amount"], str(r["last_filed_month"]))
                  for r in reports.missing_reports(spark, str(tmp_path)).collect())
     assert got == [("00000002", "2023-05-01", 1, d("3.00"), "None"),
