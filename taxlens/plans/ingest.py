@@ -38,8 +38,14 @@ def _write_partitioned(df: DataFrame, path: str, column: str, order: list[str])
 
 
 def clean_receipt_lines(raw: DataFrame) -> DataFrame:
-    """Typed, deduplicated receipt lines with canonical tin and code, ``sale_day`` and ``is_valid``."""
-    lines = raw.dropDuplicates(["receipt_id", "line_no"])
+    """Typed, deduplicated receipt lines with canonical tin and code, ``sale_day`` and ``is_valid``.
+
+    Repeated deliveries of a line are exact copies, so a distinct over all
+    columns keeps one row per ``(receipt_id, line_no)``. Because every
+    column is a grouping column, filters on the derived columns (such as
+    ``is_valid``) are pushed below the deduplication by the optimizer.
+    """
+    lines = raw.distinct()
     out = lines.withColumns({
         "tin": normalize_tin("tin"),
         "adg_code": normalize_product_code("adg_code"),
@@ -51,16 +57,23 @@ def clean_receipt_lines(raw: DataFrame) -> DataFrame:
 
 
 def ingest_receipt_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load receipt lines into ``<out>/clean`` (valid rows, by ``sale_day``) and ``<out>/quarantine``."""
+    """Load receipt lines into ``<out>/clean`` (valid rows, by ``sale_day``) and ``<out>/quarantine`` (by month).
+
+    Each output is its own plan: the validity filter runs before the
+    deduplication shuffle, so the clean table shuffles only valid lines and
+    the quarantine only the few invalid ones, with no intermediate copy of
+    the whole table. Returns both written tables, read back.
+    """
     out = out or run_dir(spark, "receipt_lines")
     clean = clean_receipt_lines(Tables(spark, data_dir).receipt_lines)
-    # One pass computes the cleaned rows; both writes read them from the checkpointed result.
-    clean = clean.checkpoint(eager=True)
     _write_partitioned(clean.where("is_valid"), f"{out}/clean", "sale_day", ["receipt_id", "line_no"])
-    _write_partitioned(clean.where("NOT is_valid"), f"{out}/quarantine", "sale_day", ["receipt_id", "line_no"])
-    # The written tables hold exactly the checkpointed rows; return those
-    # rather than listing every day partition again.
-    return clean
+    # Quarantined lines are a small share of all lines: monthly partitions
+    # keep their files few while still letting readers prune by period.
+    bad = clean.where("NOT is_valid").withColumn("sale_month", F.trunc("sale_day", "month"))
+    _write_partitioned(bad, f"{out}/quarantine", "sale_month", ["sale_day", "receipt_id", "line_no"])
+    good_back = spark.read.schema(clean.schema).parquet(f"{out}/clean")
+    bad_back = spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
+    return good_back.select(*RECEIPT_COLUMNS).unionByName(bad_back.select(*RECEIPT_COLUMNS))
 
 
 INGEST_RECEIPT_LINES_SQL = f"""
