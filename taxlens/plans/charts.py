@@ -18,13 +18,16 @@ def export_plot_data(spark: SparkSession, data_dir: str, path_to_plots: str | No
     written files.
     """
     path = path_to_plots or run_dir(spark, "plots")
+    # The temporal and entity charts summarise the same scored series: score
+    # once, cut the lineage in the shared checkpoint folder, derive both.
+    scored = timeseries.daily_scores(spark, data_dir).checkpoint(eager=True)
     charts = {
         "histogram": clustering.histogram(spark, data_dir, year),
-        "temporal": timeseries.temporal_summary(spark, data_dir),
-        "entity": timeseries.entity_summary(spark, data_dir),
+        "temporal": timeseries.temporal_from_scores(scored),
+        "entity": timeseries.entity_from_scores(scored),
         "ranking": audit.rank_audit_candidates(spark, data_dir, year),
     }
-    folders = export(charts, path)
+    folders = export(charts, path, parallel=True)
     parts = [spark.read.schema(charts[c].schema).parquet(f).agg(F.count("*").alias("n_rows"))
              .select(F.lit(c).alias("chart"), F.lit(f).alias("path"), "n_rows") for c, f in folders.items()]
     out = parts[0]

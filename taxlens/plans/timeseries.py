@@ -140,24 +140,42 @@ def _daily_scores(spark: SparkSession, data_dir: str, baseline, evaluation, thre
                               series_keys=keys)
 
 
-def temporal_summary(spark: SparkSession, data_dir: str, baseline=("2023-01-01", "2023-12-30"),
-                     evaluation=("2024-01-01", "2024-01-31"), threshold: float = 3.0) -> DataFrame:
-    """Per product group and evaluation day: actual and expected totals and the unusual series count."""
-    scored = _daily_scores(spark, data_dir, baseline, evaluation, threshold)
+DEFAULT_BASELINE = ("2023-01-01", "2023-12-30")
+DEFAULT_EVALUATION = ("2024-01-01", "2024-01-31")
+
+
+def daily_scores(spark: SparkSession, data_dir: str, baseline=DEFAULT_BASELINE, evaluation=DEFAULT_EVALUATION,
+                 threshold: float = 3.0) -> DataFrame:
+    """Scored evaluation days of every daily series: the common input of the temporal and entity charts."""
+    return _daily_scores(spark, data_dir, baseline, evaluation, threshold)
+
+
+def temporal_from_scores(scored: DataFrame) -> DataFrame:
+    """The temporal chart table of already scored daily series."""
     out = ts.temporal_summary(scored)
     return out.select(F.col("product").alias("product_group"), F.to_date("bucket").alias("day"),
                       F.col("actual_sum").cast("decimal(24,3)").alias("actual_sum"), "expected_sum", "n_anomalies")
 
 
-def entity_summary(spark: SparkSession, data_dir: str, baseline=("2023-01-01", "2023-12-30"),
-                   evaluation=("2024-01-01", "2024-01-31"), threshold: float = 3.0) -> DataFrame:
-    """Per taxpayer: totals, unusual series-days and the largest ``abs(z)`` in the evaluation window."""
-    scored = _daily_scores(spark, data_dir, baseline, evaluation, threshold)
+def entity_from_scores(scored: DataFrame) -> DataFrame:
+    """The entity chart table of already scored daily series."""
     out = ts.entity_summary(scored)
     return out.select("tin", F.col("actual_sum").cast("decimal(24,3)").alias("actual_sum"), "expected_sum",
                       "n_anomalies", "max_abs_z")
 
 
+def temporal_summary(spark: SparkSession, data_dir: str, baseline=DEFAULT_BASELINE,
+                     evaluation=DEFAULT_EVALUATION, threshold: float = 3.0) -> DataFrame:
+    """Per product group and evaluation day: actual and expected totals and the unusual series count."""
+    return temporal_from_scores(daily_scores(spark, data_dir, baseline, evaluation, threshold))
+
+
+def entity_summary(spark: SparkSession, data_dir: str, baseline=DEFAULT_BASELINE,
+                   evaluation=DEFAULT_EVALUATION, threshold: float = 3.0) -> DataFrame:
+    """Per taxpayer: totals, unusual series-days and the largest ``abs(z)`` in the evaluation window."""
+    return entity_from_scores(daily_scores(spark, data_dir, baseline, evaluation, threshold))
+
+
 _DAILY_SCORES_SQL = f"""
 WITH {LINES_CTE},
 l AS (SELECT {tin_sql('tin')} AS tin, product_group, CAST(receipt_time AS DATE) AS day, quantity FROM lines

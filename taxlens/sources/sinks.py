@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taxlens.session import run_concurrently
+
 STAMP_COLUMNS = ["dashboard_title", "usergroup_id", "added_by_user"]
 
 
@@ -40,14 +42,25 @@ def read_published(spark: SparkSession, dest: str, schema: T.StructType) -> Data
     return back.select("run_id", *schema.fieldNames(), *STAMP_COLUMNS)
 
 
-def export_plot_data(tables: Mapping[str, DataFrame], path_to_plots: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write the table behind each chart to ``<path_to_plots>/<chart>``; return the folders written."""
-    out = {}
-    for chart, df in tables.items():
-        folder = f"{path_to_plots.rstrip('/')}/{chart}"
-        w = df.write.mode("overwrite").format(fmt)
+def export_plot_data(tables: Mapping[str, DataFrame], path_to_plots: str, fmt: str = "parquet",
+                     parallel: bool = False) -> dict[str, str]:
+    """Write the table behind each chart to ``<path_to_plots>/<chart>``; return the folders written.
+
+    With ``parallel`` the independent writes are submitted as concurrent
+    Spark jobs.
+    """
+    out = {chart: f"{path_to_plots.rstrip('/')}/{chart}" for chart in tables}
+
+    def write(chart: str) -> None:
+        w = tables[chart].write.mode("overwrite").format(fmt)
         if fmt == "csv":
             w = w.option("header", "true")
-        w.save(folder)
-        out[chart] = folder
+        w.save(out[chart])
+
+    steps = [(lambda c=c: write(c)) for c in tables]
+    if parallel and tables:
+        run_concurrently(next(iter(tables.values())).sparkSession, steps)
+    else:
+        for step in steps:
+            step()
     return out

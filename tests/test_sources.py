@@ -71,3 +71,20 @@ def test_documented_parameter_shapes_load_from_files(spark, tmp_path):
     ts = got["time_series.json"]
     assert ts["tins"] == ["01282006"] and ts["range_end"].isoformat() == "2024-03-01" and ts["category_score"] == 0.5
     assert got["audit.json"]["tins"] == ["00024444", "00029448", "01282006"] and got["audit.json"]["year"] == "2023"
+
+
+def test_export_plot_data_writes_each_chart_as_computed_alone(spark, sf001, tmp_path):
+    from taxlens.plans import audit, charts, clustering, timeseries
+
+    summary = {r["chart"]: (r["path"], r["n_rows"])
+               for r in charts.export_plot_data(spark, sf001, str(tmp_path / "plots")).collect()}
+    alone = {"histogram": clustering.histogram(spark, sf001, "2023"),
+             "temporal": timeseries.temporal_summary(spark, sf001),
+             "entity": timeseries.entity_summary(spark, sf001),
+             "ranking": audit.rank_audit_candidates(spark, sf001, "2023")}
+    assert set(summary) == set(alone)
+    for chart, df in alone.items():
+        path, n = summary[chart]
+        written = spark.read.schema(df.schema).parquet(path)
+        assert n == written.count()
+        assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr), chart
