@@ -207,26 +207,41 @@ def peer_deviation(df: DataFrame, target: str, cluster_col: str = "cluster", key
     return ranked.unionByName(unranked).withColumn("z", z).drop("_m", "_s", "_x")
 
 
-def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
+def histogram(df: DataFrame, column: str, bins: int = 20, by: Sequence[str] | None = None) -> DataFrame:
     """Equal-width histogram ``(bin, lo, hi, n)`` of a column; NULLs skipped, empty bins kept.
 
     The maximum falls in the last bin; a constant column gives a single bin
     with ``lo = hi``. Bounds come from one aggregate; bin counts from one
     grouped count, combined with the empty bins generated from a range.
+    With ``by``, counts are per group (the group columns come first) and
+    every group shares the same edges, so the bars of different groups line
+    up; each group that has a value gets all its bins, empty ones as 0.
     """
+    by = list(by or [])
     x = _q(column).cast("double")
     st = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.count(x).alias("k")).first()
     spark = df.sparkSession
-    schema = "bin int, lo double, hi double, n long"
+    key_fields = [df.schema[c].simpleString().replace(":", " ", 1) for c in by]
+    schema = ", ".join([*key_fields, "bin int, lo double, hi double, n long"])
     if st["k"] == 0:
         return spark.createDataFrame([], schema)
     lo0, hi0 = float(st["lo"]), float(st["hi"])
+    present = df.where(x.isNotNull())
     if lo0 == hi0:
-        return spark.createDataFrame([(1, lo0, hi0, int(st["k"]))], schema)
+        if not by:
+            return spark.createDataFrame([(1, lo0, hi0, int(st["k"]))], schema)
+        return (present.groupBy(*by).agg(F.count("*").alias("n"))
+                .select(*by, F.lit(1).alias("bin"), F.lit(lo0).alias("lo"), F.lit(hi0).alias("hi"), "n"))
     width = (hi0 - lo0) / bins
     b = F.least(F.floor((x - F.lit(lo0)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
-    counts = df.where(x.isNotNull()).groupBy(b.alias("bin")).agg(F.count("*").alias("n"))
-    empty = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"), F.lit(0).cast("long").alias("n"))
-    allb = counts.unionByName(empty).groupBy("bin").agg(F.sum("n").alias("n"))
-    return allb.select("bin", (F.lit(lo0) + (F.col("bin") - 1) * F.lit(width)).alias("lo"),
+    counts = present.groupBy(*by, b.alias("bin")).agg(F.count("*").alias("n"))
+    if by:
+        groups = present.select(*by).distinct()
+        empty = groups.select(*by, F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"),
+                              F.lit(0).cast("long").alias("n"))
+    else:
+        empty = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"),
+                                                F.lit(0).cast("long").alias("n"))
+    allb = counts.unionByName(empty).groupBy(*by, "bin").agg(F.sum("n").alias("n"))
+    return allb.select(*by, "bin", (F.lit(lo0) + (F.col("bin") - 1) * F.lit(width)).alias("lo"),
                        (F.lit(lo0) + F.col("bin") * F.lit(width)).alias("hi"), F.col("n").cast("long").alias("n"))

@@ -78,3 +78,21 @@ def test_run_clustering_reports_requested_tins(spark, sf001, tmp_path):
     rows = df.collect()
     assert {r["tin"] for r in rows} <= {"00000007"}
     assert spark.read.parquet(str(tmp_path / "c" / "profiles")).count() > 0
+
+
+def test_histogram_by_group_shares_edges_and_matches_brute_force(spark):
+    rows = [("a", float(v)) for v in range(10)] + [("b", 9.0), ("b", 9.0), ("b", None), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r["g"], r["bin"]): (r["lo"], r["hi"], r["n"]) for r in cl.histogram(df, "v", 5, by=["g"]).collect()}
+    edges = [(i * 9 / 5, (i + 1) * 9 / 5) for i in range(5)]
+    want = {}
+    for g in ("a", "b"):
+        vals = [v for gg, v in rows if gg == g and v is not None]
+        for i, (lo, hi) in enumerate(edges):
+            n = sum(1 for v in vals if (lo <= v < hi) or (i == 4 and v == 9.0))
+            want[(g, i + 1)] = (lo, hi, n)
+    assert set(got) == set(want)
+    for k, (lo, hi, n) in want.items():
+        assert abs(got[k][0] - lo) < 1e-9 and abs(got[k][1] - hi) < 1e-9 and got[k][2] == n, k
+    whole = {r["bin"]: r["n"] for r in cl.histogram(df, "v", 5).collect()}
+    assert whole == {b: sum(want[(g, b)][2] for g in ("a", "b")) for b in range(1, 6)}
