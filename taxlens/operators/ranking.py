@@ -56,12 +56,20 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
                     name: str = "rank", salt_buckets: int = 32, salt_key: str | None = None) -> DataFrame:
     """The first k rows of each group in ``order`` (unique within a group), numbered 1..k.
 
+    With no ``group`` the result is the overall top k.
+
     Phase one keeps the top k of each (group, salt) slice, where the salt
     hashes ``salt_key``; phase two ranks the at most ``k * salt_buckets``
     survivors of each group. A group holding a large share of all rows is
     thereby sorted in many tasks, and only small remainders meet in one.
     """
     g = list(group)
+    if not g:
+        # Overall top k: Spark keeps the first k rows of each partition and
+        # merges those, so only k rows per partition ever meet; the window
+        # then numbers just the k survivors.
+        top = df.orderBy(*order).limit(k)
+        return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     if salt_key is not None and salt_buckets > 1:
         salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_key)), F.lit(salt_buckets)))
         w1 = Window.partitionBy(*g, "_salt").orderBy(*order)

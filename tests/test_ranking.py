@@ -89,3 +89,11 @@ def test_top_k_per_group_with_salting_matches_sorting(spark):
         for n, (_, k) in enumerate(vals):
             want[(g, n + 1)] = k
     assert got == want
+
+
+def test_overall_top_k_matches_sorting(spark):
+    df = _df(spark).where(F.col("v").isNotNull())
+    got = [(r["rank"], r["k"]) for r in
+           top_k_per_group(df, [], [F.col("v").desc(), F.col("k")], 5).orderBy("rank").collect()]
+    want = sorted([(-v, k) for _, k, v in _rows() if v is not None])[:5]
+    assert got == [(n + 1, k) for n, (_, k) in enumerate(want)]
