@@ -27,15 +27,19 @@ def encode_categories(df: DataFrame, columns: Sequence[str], key: Sequence[str]
     """Integer slot per category column: alphabetical position, NULL and unseen values sharing the last slot.
 
     Adds ``<col>_slot`` and ``n_<col>_slots`` (distinct non-NULL values plus
-    one). Uses ``StringIndexer`` with alphabetical order and ``keep`` for
-    invalid values; only the distinct labels (a short list) reach the driver.
+    one). One multi-column ``StringIndexer`` (alphabetical order, ``keep``
+    for invalid values) learns every column's labels in a single pass; only
+    the distinct labels (short lists) reach the driver.
     """
-    out = df
-    for c in columns:
-        model = StringIndexer(inputCol=c, outputCol=f"{c}_slot", stringOrderType="alphabetAsc",
-                              handleInvalid="keep").fit(df.select(c))
-        out = model.transform(out).withColumn(f"{c}_slot", F.col(f"{c}_slot").cast("int"))
-        out = out.withColumn(f"n_{c}_slots", F.lit(len(model.labels) + 1).cast("int"))
+    cols = list(columns)
+    if not cols:
+        return df
+    model = StringIndexer(inputCols=cols, outputCols=[f"{c}_slot" for c in cols], stringOrderType="alphabetAsc",
+                          handleInvalid="keep").fit(df.select(*cols))
+    out = model.transform(df)
+    for c, labels in zip(cols, model.labelsArray):
+        out = (out.withColumn(f"{c}_slot", F.col(f"{c}_slot").cast("int"))
+               .withColumn(f"n_{c}_slots", F.lit(len(labels) + 1).cast("int")))
     return out
 
 
@@ -74,11 +78,15 @@ def assemble(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str] =
                   *[_q(c).alias(a) for c, a in safe.items()])
     scaled = scale_features(d, list(safe.values()))
     stages, inputs = [], [f"{a}_scaled" for a in safe.values()]
-    for c in categorical:
-        stages += [StringIndexer(inputCol=c, outputCol=f"{c}__idx", stringOrderType="alphabetAsc",
-                                 handleInvalid="keep"),
-                   OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__vec", dropLast=False)]
-        inputs.append(f"{c}__vec")
+    cats = list(categorical)
+    if cats:
+        # One indexer and one encoder for all category columns: their labels
+        # are learnt in a single pass over the rows.
+        stages += [StringIndexer(inputCols=cats, outputCols=[f"{c}__idx" for c in cats],
+                                 stringOrderType="alphabetAsc", handleInvalid="keep"),
+                   OneHotEncoder(inputCols=[f"{c}__idx" for c in cats], outputCols=[f"{c}__vec" for c in cats],
+                                 dropLast=False)]
+        inputs += [f"{c}__vec" for c in cats]
     stages.append(VectorAssembler(inputCols=inputs, outputCol=output))
     return Pipeline(stages=stages).fit(scaled).transform(scaled)
 
