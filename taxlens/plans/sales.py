@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from taxlens.functions import normalize_product_code, normalize_tin, time_bucket, time_flag, year_flag
 from taxlens.operators.cleaning import attach_attribute, current_registry, distinct_lines, with_tin
+from taxlens.operators.clustering import peer_deviation
 from taxlens.operators.filters import (
     canonical_codes,
     filter_date_range,
@@ -503,6 +504,40 @@ FROM p
 """
 
 
+def cash_share_outliers(spark: SparkSession, data_dir: str, year: str = "2023",
+                        threshold: float = 3.0) -> DataFrame:
+    """Taxpayers whose cash share of receipt sales in a year stands out within their sector.
+
+    One row per taxpayer with receipt sales in ``year``: its cash share (as
+    in ``payment_mix``), the sector of its current registry version
+    (``UNKNOWN`` when missing), the z-score and percent rank of the share
+    within the sector, and ``is_outlier`` when z exceeds ``threshold``.
+    Peer statistics are per-sector aggregates and ranks come from a
+    distributed ordering, so a sector holding most taxpayers is never
+    ranked in one task.
+    """
+    mix = payment_mix(spark, data_dir).where(F.col("TIME_FLAG") == str(year)).select("tin", "cash_share")
+    tagged = attach_attribute(mix, Tables(spark, data_dir).taxpayer_registry, "sector", "sector")
+    d = peer_deviation(tagged, "cash_share", cluster_col="sector")
+    return d.select("tin", "sector", "cash_share", "z", "pct_rank",
+                    F.coalesce(F.col("z") > F.lit(float(threshold)), F.lit(False)).alias("is_outlier"))
+
+
+CASH_SHARE_OUTLIERS_SQL = f"""
+WITH pm AS ({PAYMENT_MIX_SQL}), {CURRENT_REGISTRY_CTE},
+t AS (SELECT pm.tin, coalesce(cur.sector, 'UNKNOWN') AS sector, pm.cash_share
+      FROM pm LEFT JOIN cur ON cur.tin = pm.tin WHERE pm.TIME_FLAG = '2023'),
+s AS (SELECT sector, avg(cash_share) AS m, stddev_samp(cash_share) AS sd FROM t GROUP BY ALL),
+r AS (SELECT tin, CASE WHEN cash_share IS NOT NULL THEN
+             CASE WHEN count(cash_share) OVER (PARTITION BY sector) = 1 THEN 0.0
+                  ELSE (rank() OVER (PARTITION BY sector, cash_share IS NULL ORDER BY cash_share) - 1)
+                       / (count(cash_share) OVER (PARTITION BY sector) - 1) END END AS pct_rank FROM t)
+SELECT t.tin, t.sector, t.cash_share, CASE WHEN s.sd > 0 THEN (t.cash_share - s.m) / s.sd END AS z, r.pct_rank,
+       coalesce(CASE WHEN s.sd > 0 THEN (t.cash_share - s.m) / s.sd END > 3, false) AS is_outlier
+FROM t JOIN s USING (sector) JOIN r USING (tin)
+"""
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line keys delivered more than once, with their copy count and whether the copies agree."""
     raw = Tables(spark, data_dir).receipt_lines

@@ -21,6 +21,7 @@ CASES = [
     ("receipt_amount_checks", ["tin", "TIME_FLAG", "n_lines", "n_returns", "n_zero", "n_mismatch", "n_missing"]),
     ("payment_mix", ["tin", "TIME_FLAG", "cash_amount", "card_amount", "mixed_amount", "voucher_amount",
                      "other_amount", "total_amount", "n_receipts", "cash_share"]),
+    ("cash_share_outliers", ["tin", "sector", "cash_share", "z", "pct_rank", "is_outlier"]),
     ("duplicate_deliveries", ["receipt_id", "line_no", "tin", "n_copies", "identical"]),
 ]
 
