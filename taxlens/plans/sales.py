@@ -518,6 +518,9 @@ def cash_share_outliers(spark: SparkSession, data_dir: str, year: str = "2023",
     """
     mix = payment_mix(spark, data_dir).where(F.col("TIME_FLAG") == str(year)).select("tin", "cash_share")
     tagged = attach_attribute(mix, Tables(spark, data_dir).taxpayer_registry, "sector", "sector")
+    # Peer statistics and ranks read the shares several times; cut the
+    # lineage once (one row per taxpayer) so the lines are aggregated once.
+    tagged = tagged.checkpoint(eager=True)
     d = peer_deviation(tagged, "cash_share", cluster_col="sector")
     return d.select("tin", "sector", "cash_share", "z", "pct_rank",
                     F.coalesce(F.col("z") > F.lit(float(threshold)), F.lit(False)).alias("is_outlier"))
