@@ -142,8 +142,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts as toxic. Without examples of both classes every score is the
     share of toxic examples.
     """
+    # Labels grow with the corpus: joined by shuffle at every size, never broadcast.
     marks = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
-             .groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")))
+             .groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))).hint("merge")
     texts = docs.select("doc_id", "text")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE))
     counts = (texts.where(part > 0).join(marks.where(part > 0), "doc_id").select("text", "toxic")
