@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Bytes of text worked on at a time; one longer text is worked on alone.
 CHUNK_BYTES = 2_000_000
@@ -20,6 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """`df`, to be broadcast if it is counted to hold at most `rows` (short) rows, and shuffled otherwise."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 @dataclass
 class Chunk:
     """Consecutive texts in one UTF-8 buffer, with PAD spaces before, between and after them."""
