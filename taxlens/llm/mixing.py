@@ -82,10 +82,12 @@ def block_slots(placed: DataFrame) -> DataFrame:
         F.sum("size").alias("words"), F.first("shards").alias("shards"), F.first(F.col("target") / F.greatest("source_size", F.lit(1))).alias("passes"))
         .where("words > 0").withColumn("blocks", F.ceil(F.col("words") / BLOCK_WORDS))
         .withColumn("slots", F.round(F.col("passes") * F.col("blocks")).cast("long")).where("slots > 0"))
-    return (packs.select("source_no", "pack", "blocks", "shards", F.explode(F.expr("sequence(0L, slots - 1)")).alias("slot"))
+    # A few rows here become all slots of the mix: keep them spread out, and their result out of broadcasts.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (packs.repartition(tasks, "source_no", "pack").select("source_no", "pack", "blocks", "shards", F.explode(F.expr("sequence(0L, slots - 1)")).alias("slot"))
             .withColumn("draw", F.xxhash64("source_no", "pack", "slot"))
             .select("source_no", "pack", _permuted("slot % blocks", "blocks", "source_no, pack, slot DIV blocks").alias("block"),
-                    F.pmod(F.col("draw"), F.greatest("shards", F.lit(1))).alias("shard"), F.col("draw").alias("position")))
+                    F.pmod(F.col("draw"), F.greatest("shards", F.lit(1))).alias("shard"), F.col("draw").alias("position")).hint("merge"))
 
 
 def _pieces(placed: DataFrame, with_text: bool) -> DataFrame:
@@ -117,7 +119,7 @@ def mixed_words_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, repeats counted, beside its size and its source's size and target."""
     docs = read_table(spark, data_dir, "documents")
     placed = placed_documents(docs, source_targets(docs).checkpoint(), with_text=False).checkpoint()
-    uses = block_slots(placed).groupBy("source_no", "pack", "block").agg(F.count("*").alias("uses"))
+    uses = block_slots(placed).groupBy("source_no", "pack", "block").agg(F.count("*").alias("uses")).hint("merge")
     return (_pieces(placed, with_text=False).join(uses, ["source_no", "pack", "block"], "left")
             .groupBy("source_no", "pack", "place", "doc_id", "size", "source_size", "target")
             .agg(F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).cast("long").alias("taken"))
