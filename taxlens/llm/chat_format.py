@@ -20,7 +20,7 @@ _START, _END = r"<\\|im_start\\|>", r"<\\|im_end\\|>"
 
 
 def _escaped(text: str) -> str:
-    return rf"regexp_replace({text}, '<(\\\\*)\\|', '<$1\\\\\\\\|')"
+    return rf"regexp_replace({text}, '<(\\\\*)\\|', '<$1\\\\|')"
 
 
 def _unescaped(text: str) -> str:

@@ -27,6 +27,8 @@ from taxlens.llm.texts import PAD, chunks, read_table, with_column
 ORDER = 5
 WINDOW = 10
 DISCOUNT = 0.75
+# Bytes that any context may be followed by, all alike, where nothing better is known.
+ALPHABET = 64
 # An expression is kept if it makes up this share of a class, so at most
 # 1 / MIN_SHARE expressions a class are ever held in memory.
 MIN_SHARE = 1e-6
@@ -74,7 +76,9 @@ def _kneser_ney(keys: np.ndarray, counts: list[np.ndarray]) -> np.ndarray:
     shorter, place = np.unique(keys >> np.uint64(8), return_inverse=True)
     continuations = np.bincount(place).astype(float)
     _, short_context = np.unique(shorter & np.uint64((1 << 8 * (ORDER - 2)) - 1), return_inverse=True)
-    shared = (continuations / np.bincount(short_context, weights=continuations)[short_context])[place]
+    seen = np.bincount(short_context, weights=continuations)[short_context]
+    kinds = np.bincount(short_context)[short_context]
+    shared = (np.maximum(continuations - DISCOUNT, 0) / seen + DISCOUNT * kinds / seen / ALPHABET)[place]
     logs = []
     for count in counts:
         total = np.bincount(context, weights=count, minlength=len(before))
