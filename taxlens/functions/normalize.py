@@ -59,11 +59,11 @@ def normalize_product_code(c: Column | str) -> Column:
     Codes are compared as numbers, so a leading zero is not kept.
     """
     t = clean_text(c)
-    as_text = t.try_cast("decimal(38,10)").cast("string")
-    stripped = F.regexp_replace(as_text, r"0+\z", "")
-    canonical = F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped)
-    # Plain notation never carries a sign on zero.
-    canonical = F.when(canonical == "-0.0", F.lit("0.0")).otherwise(canonical)
+    # Worked out on the text, so that codes of any length stay exact.
+    whole = F.regexp_replace(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1), r"^0+(?=[0-9])", "")
+    part = F.regexp_replace(F.regexp_extract(t, r"\.([0-9]*)", 1), r"0+\z", "")
+    number = F.concat(F.when(whole == "", "0").otherwise(whole), F.lit("."), F.when(part == "", "0").otherwise(part))
+    canonical = F.when(t.startswith("-") & (number != "0.0"), F.concat(F.lit("-"), number)).otherwise(number)
     return F.when(t.rlike(_NUMBER_PATTERN), canonical)
 
 
@@ -89,7 +89,11 @@ def time_bucket(c: Column | str, grain: str = "hour") -> Column:
     """Truncate a wall-clock timestamp to ``hour``, ``day``, ``week`` (Monday) or ``month``."""
     if grain not in ("hour", "day", "week", "month", "quarter", "year"):
         raise ValueError(f"unknown grain {grain!r}")
-    return F.date_trunc(grain, _col(c)).cast("timestamp_ntz")
+    c = _col(c)
+    if grain in ("hour", "day"):
+        day = c.cast("date").cast("timestamp_ntz")
+        return day + F.make_dt_interval(hours=F.hour(c)) if grain == "hour" else day
+    return F.trunc(c.cast("date"), grain).cast("timestamp_ntz")
 
 
 def year_flag(c: Column | str) -> Column:

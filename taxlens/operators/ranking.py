@@ -40,7 +40,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     """Add a 1-based row number in the global ``order`` (which should be unique)."""
     s = _ordered(df, order, partitions)
     pos = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _POS_BITS)
-    return s.withColumn(name, (_offsets(s, F.lit(1)) + pos + 1).cast("int")).drop("_pid", "_mid")
+    return s.withColumn(name, (_offsets(s, F.lit(1)) + pos + 1).cast("long")).drop("_pid", "_mid")
 
 
 def running_sum_before(df: DataFrame, order: Sequence[Column], value: str, name: str,
@@ -94,7 +94,12 @@ def positions_in_group(df: DataFrame, group: Sequence[str], value: str, partitio
     numbered = global_row_number(df, [*[F.col(g) for g in group], F.col(value), spread], "_r", partitions)
     starts = numbered.groupBy(*group).agg(F.min("_r").alias("_start"), F.count("*").alias("_n"))
     ties = numbered.groupBy(*group, value).agg(F.min("_r").alias("_tie_r"))
-    j = numbered.join(starts, list(group)).join(ties, [*group, value])
+    # NULL is a group like any other.
+    starts = starts.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], "_start", "_n")
+    ties = ties.select(*[F.col(g).alias(f"_h{i}") for i, g in enumerate([*group, value])], "_tie_r")
+    j = (numbered.join(starts, [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)])
+         .join(ties, [F.col(g).eqNullSafe(F.col(f"_h{i}")) for i, g in enumerate([*group, value])])
+         .select(*numbered.columns, "_start", "_n", "_tie_r"))
     return (j.withColumn("_pos", F.col("_r") - F.col("_start") + 1)
             .withColumn("_tie_pos", F.col("_tie_r") - F.col("_start") + 1)
             .drop("_r", "_start", "_tie_r"))

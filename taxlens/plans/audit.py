@@ -162,11 +162,17 @@ SELECT tp, fp, fn, tn, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precisio
 """
 
 
-def run_audit(spark: SparkSession, data_dir: str, year: str = "2024", tins: DataFrame | None = None,
+# Risk of a taxpayer when no audit outcome is known that a model could learn from.
+PRIOR_RISK = 0.5
+
+
+def run_audit(spark: SparkSession, data_dir: str, year: str = "2024", tins: DataFrame | list[str] | None = None,
               model_path: str | None = None, out: str | None = None) -> DataFrame:
     """Train on past outcomes, score requested taxpayers for one year and rank them by risk.
 
-    By default every registered taxpayer is requested. Writes the model (or
+    By default every registered taxpayer is requested; ``tins`` narrows that
+    to a list or a table of taxpayer numbers. Without known outcomes before
+    the year everyone gets ``PRIOR_RISK``. Writes the model (or
     reuses the one at ``model_path`` when it exists), the ranked scores and
     held-out metrics (a model fitted before the previous year, scored on that
     year's audits) under ``out``; returns the ranked scores.
@@ -175,14 +181,16 @@ def run_audit(spark: SparkSession, data_dir: str, year: str = "2024", tins: Data
     t = Tables(spark, data_dir)
     feats = audit_features(spark, data_dir, f"{out}/features")
     audits = with_tin(t.audit_outcomes)
+    if isinstance(tins, list):
+        tins = with_tin(spark.createDataFrame([(str(x),) for x in tins], "tin string"))
     requested = (tins if tins is not None else with_tin(t.taxpayer_registry.select("tin"))).select("tin").distinct()
 
     def score_year() -> None:
         model = _load_or_fit(spark, model_path or f"{out}/model", feats, audits, str(year))
         of_year = feats.where(F.col("TIME_FLAG") == str(year))
         have = of_year.join(requested, "tin", "left_semi")
-        scored = au.score_risk(model, have, keep=["tin"]).checkpoint(eager=True)
-        ranked = global_row_number(scored, [F.col("risk").desc(), F.col("tin")], "rank")
+        scored = (au.score_risk(model, have, keep=["tin"]) if model else have.select("tin", F.lit(PRIOR_RISK).alias("risk"))).checkpoint(eager=True)
+        ranked = global_row_number(scored, [F.col("risk").desc(), F.col("tin")], "rank").withColumn("rank", F.col("rank").cast("int"))
         (requested.join(ranked, "tin", "left")
          .select("tin", F.lit(str(year)).alias("time_flag"), "risk", "rank",
                  F.when(F.col("risk").isNotNull(), "scored").otherwise("no_features").alias("status"))
@@ -190,7 +198,10 @@ def run_audit(spark: SparkSession, data_dir: str, year: str = "2024", tins: Data
 
     def held_out_metrics() -> None:
         prev = str(int(year) - 1)
-        held = au.train_risk_model(au.training_pairs(feats, audits, prev))
+        known = au.training_pairs(feats, audits, prev)
+        if known.isEmpty():
+            return
+        held = au.train_risk_model(known)
         test = au.training_pairs(feats.where(F.col("TIME_FLAG") == prev), audits, year)
         metrics = au.evaluate_scores(au.score_risk(held, test, keep=["tin", "is_fraud"]), "risk", "is_fraud")
         metrics.write.mode("overwrite").parquet(f"{out}/metrics")
@@ -202,14 +213,17 @@ def run_audit(spark: SparkSession, data_dir: str, year: str = "2024", tins: Data
     return spark.read.schema(schema).parquet(f"{out}/scores")
 
 
-def _load_or_fit(spark: SparkSession, path: str, feats: DataFrame, audits: DataFrame, year: str) -> PipelineModel:
-    """Reuse the saved model at ``path`` if there is one; otherwise fit on outcomes before ``year`` and save it."""
+def _load_or_fit(spark: SparkSession, path: str, feats: DataFrame, audits: DataFrame, year: str) -> PipelineModel | None:
+    """The saved model at ``path``, or else one fitted on outcomes before ``year`` and saved there; None without any."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "metadata")):
         return PipelineModel.load(path)
-    model = au.train_risk_model(au.training_pairs(feats, audits, year))
+    known = au.training_pairs(feats, audits, year)
+    if known.isEmpty():
+        return None
+    model = au.train_risk_model(known)
     model.write().overwrite().save(path)
     return model
 
@@ -229,8 +243,8 @@ def score_audit_requests(spark: SparkSession, data_dir: str, model_paths: dict[s
 
     One model per distinct requested year (a short list), trained on known
     outcomes strictly before that year, or loaded from ``model_paths[year]``.
-    Taxpayers without activity in the year get ``no_features``; a year with
-    no known outcome before it gets ``no_model`` and a NULL risk.
+    Taxpayers without activity in the year get ``no_features``; in a year with
+    no known outcome before it, everyone else gets ``PRIOR_RISK``.
     """
     out = out or run_dir(spark, "audit_requests")
     t = Tables(spark, data_dir)
@@ -250,9 +264,9 @@ def score_audit_requests(spark: SparkSession, data_dir: str, model_paths: dict[s
         have = feats.where(F.col("TIME_FLAG") == y).join(wanted.select("tin").distinct(), "tin", "left_semi")
         if y not in models:
             # No known outcome precedes the year: there is nothing to learn from.
-            scored = have.select("tin", F.lit(None).cast("double").alias("risk"), F.lit(True).alias("_no_model"))
+            scored = have.select("tin", F.lit(PRIOR_RISK).alias("risk"))
         else:
-            scored = au.score_risk(models[y], have, keep=["tin"]).withColumn("_no_model", F.lit(False))
+            scored = au.score_risk(models[y], have, keep=["tin"])
         present = have.select("tin", F.lit(True).alias("_has"))
         parts.append(wanted.join(scored, "tin", "left").join(present, "tin", "left"))
     if not parts:
@@ -262,9 +276,7 @@ def score_audit_requests(spark: SparkSession, data_dir: str, model_paths: dict[s
         allp = allp.unionByName(p)
     nulls = req.where(F.col("time_flag").isNull()).select("request_id", "tin", "time_flag",
                                                           F.lit(None).cast("double").alias("risk"),
-                                                          F.lit(None).cast("boolean").alias("_no_model"),
                                                           F.lit(None).cast("boolean").alias("_has"))
     allp = allp.unionByName(nulls)
     return allp.select("request_id", "tin", "time_flag", "risk",
-                       F.when(~F.coalesce("_has", F.lit(False)), "no_features")
-                       .when(F.coalesce("_no_model", F.lit(False)), "no_model").otherwise("scored").alias("status"))
+                       F.when(~F.coalesce("_has", F.lit(False)), "no_features").otherwise("scored").alias("status"))

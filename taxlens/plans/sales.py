@@ -8,6 +8,8 @@ taxpayer grain before any join with the registry.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -434,7 +436,7 @@ def receipt_amount_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir, ["receipt_time", "quantity", "unit_price", "amount"])
     q, a, p = F.col("quantity"), F.col("amount"), F.col("unit_price")
     expected = q * p
-    mismatch = q.isNotNull() & a.isNotNull() & (F.abs(a - expected) > F.lit(0.01) + F.lit(0.15) * F.abs(expected))
+    mismatch = q.isNotNull() & a.isNotNull() & (F.abs(a - expected) > F.lit(Decimal("0.01")) + F.lit(Decimal("0.15")) * F.abs(expected))
     return (lines.groupBy("tin", year_flag("receipt_time").alias("TIME_FLAG"))
             .agg(F.count("*").alias("n_lines"), F.count_if(q < 0).alias("n_returns"),
                  F.count_if(q == 0).alias("n_zero"), F.count_if(mismatch).alias("n_mismatch"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,11 @@ def publish_results(df: DataFrame, dest: str, run_id: str, dashboard_title: str
                     usergroup_id: str | None = None, added_by_user: str | None = None) -> None:
     """Write stamped results under ``dest`` partitioned by ``run_id``.
 
-    Dynamic partition overwrite replaces only the partition of this run, so
-    rerunning a run replaces its rows and leaves other runs untouched.
+    A run writes its own partition folder, so a rerun replaces its rows, with
+    nothing if the new result is empty, and leaves other runs untouched.
     """
     (stamp(df, run_id, dashboard_title, usergroup_id, added_by_user)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(dest))
+     .drop("run_id").write.mode("overwrite").parquet(f"{dest.rstrip('/')}/run_id={quote(run_id, safe='')}"))
 
 
 def read_published(spark: SparkSession, dest: str, schema: T.StructType) -> DataFrame:

@@ -33,11 +33,11 @@ def latest_by_key(reports: DataFrame) -> DataFrame:
 
 
 def latest_reports_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Upsert every report file available now into the keyed table and return the table."""
     use_rocksdb_state(spark)
-    src = (spark.readStream.schema(TAX_REPORTS).option("maxFilesPerTrigger", files_per_batch)
-           .parquet(source_dir))
+    reader = spark.readStream.schema(TAX_REPORTS)
+    src = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source_dir)
     q = (latest_by_key(src).writeStream.outputMode("update").foreachBatch(change_writer(table_dir))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()

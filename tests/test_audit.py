@@ -82,7 +82,7 @@ def test_scored_year_outcomes_do_not_leak(spark, sf001, tmp_path):
 def test_score_audit_requests_shapes(spark, sf001, tmp_path):
     df = audit.score_audit_requests(spark, sf001, out=str(tmp_path / "s"))
     rows = df.collect()
-    assert rows and all(r["status"] in ("scored", "no_features", "no_model") for r in rows)
+    assert rows and all((r["status"], r["risk"] is None) in (("scored", False), ("no_features", True)) for r in rows)
     assert all((r["risk"] is None) == (r["status"] != "scored") for r in rows)
     assert all(0.0 <= r["risk"] <= 1.0 for r in rows if r["status"] == "scored")
     assert any(r["status"] == "scored" for r in rows)
