@@ -25,7 +25,7 @@ from taxlens.llm.texts import read_table
 SAMPLE = 8_000
 NEIGHBOURS = 10
 PARTITION_SHARE = 24
-PROBES = 10
+PROBES = 21
 HIDDEN = 128
 BLOCK = 4_096
 
