@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from taxlens.llm.texts import Chunk, broadcast_if_small, chunks, read_table
 
 MIN_WORDS = 20
 LONG_SENTENCE, CUT_EVERY = 40, 10
+# Tables of at most this many runs or spans, of some 50 bytes each, are broadcast.
+SHORT_ROWS = 200_000
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b".!?\n"]] = True
@@ -64,26 +67,36 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["run", "doc_id", "start", "end"])
 
 
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the spans of each document that touch or overlap."""
+    for batch in batches:
+        lists = batch.column("removed")
+        sizes, flat = pc.list_value_length(lists).to_numpy(zero_copy_only=False), lists.flatten()
+        start, end = (flat.field(name).to_numpy(zero_copy_only=False) for name in ("start", "end"))
+        # Each document gets a number range of its own, so that one running maximum serves all.
+        base = np.repeat(np.arange(len(sizes)), sizes) * (end.max(initial=0) + 1)
+        order = np.argsort(start + base)
+        start, reach = (start + base)[order], np.maximum.accumulate((end + base)[order])
+        first = np.flatnonzero(start > np.concatenate([[-1], reach[:-1]]))
+        last = np.append(first[1:], len(start)) - 1
+        spans = pa.StructArray.from_arrays([pa.array((start - base)[first]), pa.array((reach - base)[last])], names=["start", "end"])
+        offsets = np.searchsorted(first, np.concatenate([[0], np.cumsum(sizes)])).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), spans)], names=["doc_id", "removed"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = batch.schema.get_field_index("text")
-        texts, removed = [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist()):
-            if spans:
-                data, pieces, done, merged = text.encode(), [], 0, []
-                for span in sorted((s["start"], s["end"]) for s in spans):
-                    if merged and span[0] <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], span[1])
-                    else:
-                        merged.append([*span])
-                for start, end in merged:
-                    pieces.append(data[done:start])
-                    done = end
-                spans, text = merged, b"".join([*pieces, data[done:]]).decode()
-            texts.append(text)
-            removed.append([{"start": s, "end": e} for s, e in spans or []])
+        texts, removed = batch.column("text").to_pylist(), batch.column("removed").to_pylist()
+        for i, spans in enumerate(removed):
+            if spans and texts[i] is not None:
+                data, pieces, done = texts[i].encode(), [], 0
+                for span in spans:
+                    pieces.append(data[done:span["start"]])
+                    done = span["end"]
+                texts[i] = b"".join([*pieces, data[done:]]).decode()
         columns = [*batch.columns]
-        columns[at], columns[-1] = pa.array(texts, pa.string()), pa.array(removed, batch.schema.field("removed").type)
+        columns[at], columns[-1] = pa.array(texts, pa.string()), pa.array([spans or [] for spans in removed], batch.schema.field("removed").type)
         yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
 
@@ -99,9 +112,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         _find_runs, T.StructType([T.StructField("run", T.LongType()), docs.schema["doc_id"], T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     place = F.struct("doc_id", "start")
     repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("run", "first").checkpoint()
-    spans = (runs.join(broadcast_if_small(repeated), "run").where(place != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("removed"))).checkpoint()
-    marked = docs.join(broadcast_if_small(spans, 100_000), "doc_id", "left")
+    spans = (runs.join(broadcast_if_small(repeated, SHORT_ROWS), "run").where(place != F.col("first"))
+             .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("removed")))
+    spans = spans.mapInArrow(_merge, spans.schema).checkpoint()
+    # Its rows differ in length, so the spans are counted and not the documents.
+    n = spans.agg(F.sum(F.size("removed"))).first()[0] or 0
+    marked = docs.join(F.broadcast(spans) if n <= SHORT_ROWS else spans, "doc_id", "left")
     marked = marked.select(*docs.columns, "removed")
     return marked.mapInArrow(_cut, marked.schema)
 
