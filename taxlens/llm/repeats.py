@@ -42,9 +42,11 @@ def _runs(part: Chunk) -> tuple[np.ndarray, ...]:
     space = np.frombuffer(part.data, np.uint8)[starts - 1] <= 32
     new = np.diff(owner, prepend=-1) != 0
     new[1:] |= (stops[starts[1:]] > stops[starts[:-1]]) & space[1:]
-    # Text without end marks is cut at words picked by their hash, so that copies are cut alike.
+    # Text without end marks is cut at words picked by their hash, and where a word stops repeating, so that copies are cut alike.
     length = np.diff(np.append(np.flatnonzero(new), len(starts)))
-    new |= (np.repeat(length, length) > LONG_SENTENCE) & (word % np.uint64(CUT_EVERY) == 0)
+    same = np.diff(word, prepend=word[:1] + np.uint64(1)) == 0
+    stops_repeating = ~same & np.concatenate([[False], same[:-1]])
+    new |= (np.repeat(length, length) > LONG_SENTENCE) & ((word % np.uint64(CUT_EVERY) == 0) | stops_repeating)
     first = np.flatnonzero(new)
     after = np.append(first[1:], len(starts))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(word * powers(_BASE, len(word)), dtype=np.uint64)])

@@ -172,6 +172,16 @@ def test_repeated_passages_stay_once(spark):
     assert re.sub(r"\s+", " ", got[2]).strip() == rows[1][1].replace(passage, "").strip()
 
 
+def test_repeated_lines_without_end_marks_are_removed(spark):
+    # Made-up lines that repeat one word after the other, and prose without any end mark.
+    stutter, plain = " ".join(w for w in prose(60, 8) for _ in range(14)), " ".join(prose(61, 400))
+    rows = [(i, f"{sentences(62 + i, 27)}\n{text}\n{sentences(72 + i, 27)}", "a") for i, text in enumerate([stutter, stutter, plain, plain])]
+    got = {r.doc_id: r for r in without_repeats(documents(spark, rows)).collect()}
+    assert got[0].text == rows[0][1] and got[2].text == rows[2][1]
+    assert len(got[1].text) < len(rows[1][1]) - 0.6 * len(stutter) and len(got[3].text) < len(rows[3][1]) - 0.9 * len(plain)
+    assert all(a.end < b.start for r in got.values() for a, b in zip(r.removed, r.removed[1:]))
+
+
 def test_main_text_leaves_out_what_belongs_to_the_site(spark):
     page = ('<title>t</title><nav>menu</nav><div class="cookie-notice">we use</div><article><h1>A &amp; B</h1><p>one <b>two</b>\n three<br>four<p>five</p>'
             '<div class="comments"><p>first!</p></div></article><footer>end</footer><script>var t="</p><p>no";</script>')
