@@ -159,25 +159,34 @@ CATEGORICAL = ["sector", "level1", "TURNOVERTAXREPORT_ACTIVITY_CODE", "REGION_CO
 
 
 def peer_features(spark: SparkSession, data_dir: str, year: str = "2023", sector=None, codes=None,
-                  columns_level1: Mapping[str, bool] | None = None) -> tuple[DataFrame, list[str], list[str]]:
+                  columns_level1: Mapping[str, bool] | None = None,
+                  columns: Mapping[str, list[str]] | None = None) -> tuple[DataFrame, list[str], list[str]]:
     """The feature rows of one year, narrowed like a request, with their vector column.
 
     Returns the table with a ``features`` vector and the numeric and
     categorical column names that went into it. Targets are kept out of
     the vector, so deviations from peers are not deviations from themselves.
+    ``columns`` names the columns of a group (``{"employee_columns":
+    ["AVG_N_EMPLOYEES"]}``) where not all of them are wanted;
+    ``product_columns`` takes product codes and defaults to ``codes``.
     """
     codes = canonical_codes(codes) if codes else None
-    t = feature_table(spark, data_dir, metrics=True, attributes=True, product_codes=codes)
-    t = t.where(F.col("TIME_FLAG") == str(year))
+    groups = {"product_columns": codes or [], **(columns or {})}
+    shares = groups["product_columns"] = canonical_codes(groups["product_columns"]) or []
+    for group, names in groups.items():
+        unknown = sorted(set(names) - set(feat.FEATURE_GROUPS[group])) if group != "product_columns" else []
+        if unknown:
+            raise ValueError(f"unknown columns in {group}: {unknown}; known: {feat.FEATURE_GROUPS[group]}")
+    t = feature_table(spark, data_dir, metrics=True, attributes=True, product_codes=shares or None, year=year)
     t = filter_sector(t, sector)
     if codes:
-        trading = entities_trading(spark, data_dir, codes).where(F.col("TIME_FLAG") == str(year))
+        trading = entities_trading(spark, data_dir, codes, year)
         t = t.join(trading.select("tin", "TIME_FLAG"), ["tin", "TIME_FLAG"], "left_semi")
-    sel = feat.select_feature_groups(t, columns_level1, groups={"product_columns": codes or []})
+    sel = feat.select_feature_groups(t, columns_level1, groups=groups)
     # Encoding, scaling and k-means each pass over the rows; cut the lineage
     # once so they read the feature rows instead of re-running the fact aggregations.
     sel = sel.checkpoint(eager=True)
-    numeric = [c for c in NUMERIC + (codes or []) if c in sel.columns]
+    numeric = [c for c in NUMERIC + shares if c in sel.columns]
     categorical = [c for c in CATEGORICAL if c in sel.columns]
     return cl.assemble(sel, numeric, categorical), numeric, categorical
 
@@ -218,6 +227,7 @@ def clustering_params(document: Mapping | str | None) -> dict:
         p["plots_folder"] = doc["path_to_plots"]
     tins = doc.get("TINs", doc.get("TIN"))
     p["tins"] = list(tins.keys()) if isinstance(tins, Mapping) else tins
+    p["columns"] = {g: [doc[g]] if isinstance(doc[g], str) else list(doc[g]) for g in feat.FEATURE_GROUPS if doc.get(g) is not None}
     return p
 
 
@@ -231,11 +241,12 @@ def run_clustering(spark: SparkSession, data_dir: str, request: Mapping | str |
     cluster profiles and each entity's z-score and percent rank on the
     target; the histogram of the histogram column. Profiles and the
     histogram are written under ``out``; the requested taxpayers narrow the
-    returned report, never the peer population.
+    returned report, never the peer population. Lists such as
+    ``employee_columns`` in the request choose single columns of a group.
     """
     p = clustering_params(request)
     vec, numeric, categorical = peer_features(spark, data_dir, p["year"], p.get("sector"), p.get("ADG_code"),
-                                              p.get("columns_level1"))
+                                              p.get("columns_level1"), p["columns"])
     target = p.get("target_column") or "productivity"
     ks, models = cl.fit_candidates(vec, list(candidates), seed)
     best = ks.where("is_best").first()

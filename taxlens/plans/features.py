@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taxlens.functions import normalize_product_code, normalize_tin, productivity, profitability, year_flag
 from taxlens.operators import features as feat
 from taxlens.operators.cleaning import distinct_lines, latest_reports, with_tin
-from taxlens.operators.filters import canonical_codes
+from taxlens.operators.filters import canonical_codes, filter_year, year_bounds
 from taxlens.plans.sqlparts import LATEST_REPORTS_CTE, LINES_CTE, CURRENT_REGISTRY_CTE, cap_sql, tin_sql
 from taxlens.session import run_dir
 from taxlens.sources.tables import Tables
@@ -148,19 +148,29 @@ FEATURE_TABLE_COLUMNS = ["tin", "TIME_FLAG", "A41", "cost", "AVG_N_EMPLOYEES", "
 
 
 def feature_table(spark: SparkSession, data_dir: str, metrics: bool = False, attributes: bool = False,
-                  product_codes=None) -> DataFrame:
-    """The entity-year feature table as a lazy plan (not written)."""
+                  product_codes=None, year: str | int | None = None) -> DataFrame:
+    """The entity-year feature table as a lazy plan (not written).
+
+    With a ``year``, only that year's facts are read, and the reports of the
+    year before for the change in headcount.
+    """
     t = Tables(spark, data_dir)
+    reports, invoices = t.tax_reports, invoices_normalised(spark, data_dir)
+    if year is not None:
+        first, (lo, hi) = year_bounds(int(year) - 1)[0], year_bounds(year)
+        reports = reports.where((F.col("period_month") >= F.to_date(first)) & (F.col("period_month") < F.to_date(hi)))
+        invoices = invoices.where((F.col("invoice_date") >= F.to_date(lo)) & (F.col("invoice_date") < F.to_date(hi)))
     lines_cols = ["receipt_time", "oin", "crn"]
     if product_codes:
         lines_cols += ["adg_code", "amount"]
-    lines = receipt_lines_clean(spark, data_dir, lines_cols)
+    lines = with_tin(distinct_lines(filter_year(t.receipt_lines, "receipt_time", year), ["tin", *lines_cols]))
     shares = None
     if product_codes:
         codes = canonical_codes(product_codes)
         shares = feat.product_share_columns(lines.withColumn("adg_code", normalize_product_code("adg_code")), codes)
-    return feat.build_features(latest(spark, data_dir), lines, invoices_normalised(spark, data_dir),
-                               t.taxpayer_registry, product_shares=shares, metrics=metrics, attributes=attributes)
+    table = feat.build_features(latest_reports(reports), lines, invoices, t.taxpayer_registry,
+                                product_shares=shares, metrics=metrics, attributes=attributes)
+    return table if year is None else table.where(F.col("TIME_FLAG") == str(year))
 
 
 def write_keyed(df: DataFrame, path: str, partition_col: str = "TIME_FLAG", sort_cols=("tin",)) -> None:

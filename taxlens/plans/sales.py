@@ -222,10 +222,11 @@ FROM l GROUP BY ALL
 """
 
 
-def entities_trading(spark: SparkSession, data_dir: str, codes=("2402.0", "2710.0")) -> DataFrame:
-    """Taxpayer-years with at least one sale under any chosen code."""
+def entities_trading(spark: SparkSession, data_dir: str, codes=("2402.0", "2710.0"),
+                     year: str | None = None) -> DataFrame:
+    """Taxpayer-years with at least one sale under any chosen code, of all years or one."""
     lines = _lines(spark, data_dir, ["receipt_time", "adg_code", "amount"],
-                   lambda df: filter_product_codes(df, codes))
+                   lambda df: filter_product_codes(filter_year(df, "receipt_time", year), codes))
     return (lines.groupBy("tin", year_flag("receipt_time").alias("TIME_FLAG"))
             .agg(F.count("*").alias("n_lines"), F.sum("amount").alias("amount_sum")))
 
@@ -354,17 +355,18 @@ FROM p
 # ---------------------------------------------------------------------------
 # Approximate dashboards.
 
-def approx_distinct_operators(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimates of distinct operators and receipts per taxpayer and year.
+def approx_distinct_operators(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
+    """HyperLogLog estimates of distinct operators and receipts per taxpayer and year.
 
-    ``approx_count_distinct`` merges fixed-size sketches map-side, so a
-    taxpayer holding a third of all lines costs one sketch per task, not a
-    shuffle of its ids. The exact line count needs the line key distinct.
+    Sketches are merged map-side, so a taxpayer holding a third of all lines
+    costs one sketch per task, not a shuffle of its ids. A sketch has at most
+    ``2 ** lg_k`` slots and stays small for a taxpayer with few ids. The exact
+    line count needs the line key distinct.
     """
     lines = _lines(spark, data_dir, ["receipt_time", "oin"])
     est = (lines.groupBy("tin", year_flag("receipt_time").alias("TIME_FLAG"))
-           .agg(F.approx_count_distinct("oin", rsd).alias("approx_oins"),
-                F.approx_count_distinct("receipt_id", rsd).alias("approx_receipts"),
+           .agg(F.hll_sketch_estimate(F.hll_sketch_agg("oin", lg_k)).alias("approx_oins"),
+                F.hll_sketch_estimate(F.hll_sketch_agg("receipt_id", lg_k)).alias("approx_receipts"),
                 F.count("*").alias("n_lines")))
     return est
 
@@ -459,8 +461,8 @@ GROUP BY ALL
 PAYMENT_TYPES = ["cash", "card", "mixed", "voucher"]
 
 
-def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipt amount per taxpayer and year split by payment type, with the cash share.
+def payment_mix(spark: SparkSession, data_dir: str, year: str | None = None) -> DataFrame:
+    """Receipt amount per taxpayer and year (or one ``year``) split by payment type, with the cash share.
 
     A seller taking far more cash than its peers is a classic sign of sales
     kept off the books. Returns count with their negative amounts, so the
@@ -470,7 +472,7 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     single seller has.
     """
     lines = _lines(spark, data_dir, ["receipt_time", "amount", "payment_type"],
-                   lambda df: df.where(F.col("amount").isNotNull()))
+                   lambda df: filter_year(df, "receipt_time", year).where(F.col("amount").isNotNull()))
     pay = F.lower(F.trim(F.col("payment_type")))
     a = F.col("amount")
     names = [*PAYMENT_TYPES, "other"]
@@ -518,7 +520,7 @@ def cash_share_outliers(spark: SparkSession, data_dir: str, year: str = "2023",
     distributed ordering, so a sector holding most taxpayers is never
     ranked in one task.
     """
-    mix = payment_mix(spark, data_dir).where(F.col("TIME_FLAG") == str(year)).select("tin", "cash_share")
+    mix = payment_mix(spark, data_dir, year).select("tin", "cash_share")
     tagged = attach_attribute(mix, Tables(spark, data_dir).taxpayer_registry, "sector", "sector")
     # Peer statistics and ranks read the shares several times; cut the
     # lineage once (one row per taxpayer) so the lines are aggregated once.

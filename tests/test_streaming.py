@@ -80,3 +80,5 @@ def test_watermark_gives_up_on_very_late_lines(spark, tmp_path):
     got = {r["day"]: r["amount_sum"] for r in ss.daily_sales_watermark(spark, src, out, ck, lateness="30 days").collect()}
     # the line for Jan 1 arriving after the watermark passed is dropped
     assert got.get(dt.date(2024, 1, 1)) == Decimal("10.00")
+    # the newest day is still open and reported all the same
+    assert got.get(dt.date(2024, 3, 21)) == Decimal("1.00")
