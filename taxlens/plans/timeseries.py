@@ -20,6 +20,7 @@ from taxlens.operators.filters import (
     filter_date_range,
     filter_entities,
     filter_product_codes,
+    in_range,
 )
 from taxlens.plans.sales import category_share_of
 from taxlens.plans.sqlparts import LINES_CTE, code_sql, tin_sql
@@ -218,6 +219,18 @@ DEFAULT_REQUEST = {
 }
 
 
+# Names a request may give its series columns, and the receipt columns they stand for.
+TIME_COLUMNS = {"RECEIPT_TIME_HOUR": "receipt_time", "receipt_time": "receipt_time", "received_at": "received_at"}
+PRODUCT_COLUMNS = {"PRODUCT_GROUP": "product_group", "product_group": "product_group", "adg_code": "adg_code"}
+TARGET_COLUMNS = {"QANTITY_sum": "quantity", "quantity": "quantity", "amount_sum": "amount", "amount": "amount"}
+
+
+def _column(params: Mapping, key: str, known: Mapping[str, str]) -> str:
+    if params[key] not in known:
+        raise ValueError(f"unknown {key} {params[key]!r}; known: {sorted(known)}")
+    return known[params[key]]
+
+
 def time_series_params(document: Mapping | str | None) -> dict:
     """Resolve a time-series parameter document (dict, JSON text or path) with its alias spellings.
 
@@ -253,15 +266,19 @@ def run_time_series(spark: SparkSession, data_dir: str, request: Mapping | str |
     mean and sample deviation of the baseline days of the same weekday.
     The scored rows are written to ``<out>/scored`` and, when switched on,
     the chart tables to ``<out>/temporal`` and ``<out>/entity``; the written
-    scored rows are returned.
+    scored rows are returned. ``time_col``, ``product_id_col`` and
+    ``target_col`` choose the receipt columns that make up the series;
+    ``product_group`` then holds the chosen product column.
     """
     p = time_series_params(request)
     b0, b1 = p["start_date"], p["end_date"]
     e0, e1 = p["time_range"]
+    time_col = _column(p, "time_col", TIME_COLUMNS)
+    product, target = _column(p, "product_id_col", PRODUCT_COLUMNS), _column(p, "target_col", TARGET_COLUMNS)
     t = Tables(spark, data_dir)
 
     # Shares over the baseline, all codes, non-NULL amounts.
-    base_raw = filter_date_range(t.receipt_lines, "receipt_time", b0, b1).where(F.col("amount").isNotNull())
+    base_raw = filter_date_range(t.receipt_lines, time_col, b0, b1).where(F.col("amount").isNotNull())
     base = with_tin(distinct_lines(base_raw, ["tin", "adg_code", "amount"]))
     base = filter_entities(base, p["tins"])
     shares = category_share_of(base.withColumn("adg_code", normalize_product_code("adg_code")))
@@ -269,14 +286,13 @@ def run_time_series(spark: SparkSession, data_dir: str, request: Mapping | str |
                                & (F.col("share") >= F.lit(float(p["category_score"]))))
                   .select("tin", "adg_code"))
 
-    lo, hi = min(b0, e0), max(b1, e1)
-    raw = filter_date_range(t.receipt_lines, "receipt_time", lo, hi)
-    raw = filter_product_codes(raw, p["codes"]).where(F.col("product_group").isNotNull() & F.col("quantity").isNotNull())
-    lines = with_tin(distinct_lines(raw, ["tin", "receipt_time", "adg_code", "product_group", "quantity"]))
+    raw = t.receipt_lines.where(in_range(time_col, b0, b1) | in_range(time_col, e0, e1))
+    raw = filter_product_codes(raw, p["codes"]).where(F.col(product).isNotNull() & F.col(target).isNotNull())
+    lines = with_tin(distinct_lines(raw, list(dict.fromkeys(["tin", time_col, "adg_code", product, target]))))
     lines = filter_entities(lines, p["tins"]).withColumn("adg_code", normalize_product_code("adg_code"))
     lines = lines.join(qualifying, ["tin", "adg_code"], "left_semi")
 
-    daily = ts.aggregate_series(lines, grain="day")
+    daily = ts.aggregate_series(lines, "day", time_col, product, target)
     stats = ts.seasonal_baseline(daily, b0, b1, grain="day", slot=slot)
     keys = daily.select(*ts.SERIES).distinct()
     scored = ts.score_anomalies(daily, stats, e0, e1, grain="day", slot=slot, threshold=threshold,

@@ -80,6 +80,15 @@ def test_run_clustering_reports_requested_tins(spark, sf001, tmp_path):
     assert spark.read.parquet(str(tmp_path / "c" / "profiles")).count() > 0
 
 
+def test_request_lists_choose_the_clustered_columns(spark, sf0001):
+    p = clustering.clustering_params({"employee_columns": ["AVG_N_EMPLOYEES"], "product_columns": ["56.10"], "sector_columns": "sector"})
+    vec, numeric, categorical = clustering.peer_features(spark, sf0001, "2023", columns=p["columns"])
+    assert "AVG_N_EMPLOYEES" in numeric and "56.1" in numeric and "EMPLOYEE_CHANGE" not in vec.columns
+    assert "sector" in categorical and "level1" not in categorical
+    with pytest.raises(ValueError, match="employee_columns"):
+        clustering.peer_features(spark, sf0001, "2023", columns={"employee_columns": ["no such column"]})
+
+
 def test_histogram_by_group_shares_edges_and_matches_brute_force(spark):
     rows = [("a", float(v)) for v in range(10)] + [("b", 9.0), ("b", 9.0), ("b", None), ("c", None)]
     df = spark.createDataFrame(rows, "g string, v double")

@@ -33,6 +33,20 @@ def test_date_range_reaches_the_scan(spark, sf0001):
     assert any("GreaterThanOrEqual(receipt_time" in p and "LessThan(receipt_time" in p for p in pushed)
 
 
+def test_feature_table_of_one_year_reads_that_year(spark, sf0001):
+    plan = plan_of(features.feature_table(spark, sf0001, year="2023"))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    for column in ("receipt_time", "period_month", "invoice_date"):
+        assert any(f"GreaterThanOrEqual({column}" in p and f"LessThan({column}" in p for p in pushed), column
+
+
+def test_feature_table_of_one_year_equals_that_year_of_all(spark, sf0001):
+    columns = ["tin", "A41", "EMPLOYEE_CHANGE", "OIN_COUNT", "supplier_COUNT_mean"]
+    one, every = (features.feature_table(spark, sf0001, metrics=True, year=y).where("TIME_FLAG = '2023'").select(columns).collect()
+                  for y in ("2023", None))
+    assert one and sorted(map(str, one)) == sorted(map(str, every))
+
+
 def test_only_needed_columns_are_read(spark, sf0001):
     plan = plan_of(sales.weekly_series(spark, sf0001))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]

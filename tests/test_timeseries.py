@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from taxlens.operators import timeseries as ts
 from taxlens.plans import timeseries as plans
+from taxlens.sources.tables import RECEIPT_LINES
 from tests.conftest import check_against_sql
 
 CASES = [
@@ -30,6 +31,23 @@ def test_matches_sql(spark, request, which, name, columns):
         assert rows
 
 
+def test_request_chooses_the_series_columns_and_both_windows(spark, tmp_path):
+    def line(rid, day, group, quantity, amount):
+        t = dt.datetime.fromisoformat(day)
+        return (rid, 1, "7", "K", "O", t, t, "2710.0", group, Decimal(quantity), Decimal(1), Decimal(amount), "cash")
+    rows = [line(1, "2023-01-02", "FUEL", 2, 30), line(2, "2023-06-05", "GAP", 5, 50), line(3, "2023-12-04", "FUEL", 3, 70)]
+    spark.createDataFrame(rows, RECEIPT_LINES).write.parquet(str(tmp_path / "receipt_lines.parquet"))
+    request = {"start_date": "2023-01-01", "end_date": "2023-01-31", "time_range": ["2023-12-04", "2023-12-04"], "ADG_code": ["2710"]}
+
+    def run(name, **extra):
+        return [(r.product_group, r.actual) for r in plans.run_time_series(spark, str(tmp_path), request | extra, out=str(tmp_path / name)).collect()]
+    # GAP was only sold between the two windows
+    assert run("a") == [("FUEL", 3)]
+    assert run("b", target_col="amount", product_id_col="adg_code") == [("2710.0", 70)]
+    with pytest.raises(ValueError, match="time_col"):
+        run("c", time_col="no such column")
+
+
 def _series(spark, rows):
     df = spark.createDataFrame(rows, "tin string, product string, bucket timestamp_ntz, value decimal(24,3)")
     return df
