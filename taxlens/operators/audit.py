@@ -22,7 +22,7 @@ from taxlens.operators.ranking import running_sum_before
 
 # Signals of under-reporting and unusual documents that carry the fraud labels' (weak) signal.
 NUMERIC = ["log_A41", "log_sales", "sales_to_reported", "profitability", "return_rate", "cancelled_share"]
-CATEGORICAL: list[str] = []
+CATEGORICAL = ["sector", "REGION_CODE"]
 
 
 def training_pairs(features: DataFrame, audits: DataFrame, before: str) -> DataFrame:

@@ -86,6 +86,7 @@ def audit_features(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
                        "log_sales": F.log1p(F.greatest(F.col("sales"), F.lit(0.0))),
                        "sales_to_reported": F.when(a41 > 0, F.col("sales") / a41)})
          .drop("sales"))
+    t = attach_attribute(t, Tables(spark, data_dir).taxpayer_registry, "region_code", "REGION_CODE")
     t.write.mode("overwrite").parquet(f"{out}/audit")
     return spark.read.schema(t.schema).parquet(f"{out}/audit")
 

@@ -129,13 +129,14 @@ def merge_report_batch(spark: SparkSession, root: str, batch: DataFrame) -> Data
 
     ``<root>/history`` keeps every valid report ever merged (one row per
     ``report_id``, tins canonical); ``<root>/latest`` is derived from it, one
-    row per ``(tin, period_month)``, and ``<root>/quarantine`` collects rows
-    with an invalid tin. Because the latest table is a function of the set
+    row per ``(tin, period_month)``, and ``<root>/quarantine`` collects each
+    distinct row with an invalid tin once. Because the latest table is a function of the set
     of reports seen, batch order and repeated batches do not change it.
     """
     norm = batch.withColumn("tin", normalize_tin("tin"))
     bad = batch.where(normalize_tin("tin").isNull())
-    bad.write.mode("append").parquet(f"{root}/quarantine")
+    held = read_latest(spark, f"{root}/quarantine", batch.schema)
+    write_next((bad if held is None else held.unionByName(bad)).distinct(), f"{root}/quarantine")
     old = read_latest(spark, f"{root}/history", REPORT_STORE_SCHEMA)
     seen = norm.where(F.col("tin").isNotNull())
     if old is not None:

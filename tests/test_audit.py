@@ -64,6 +64,11 @@ def test_run_audit_laws(spark, tmp_path):
     assert metrics["auc"] is not None and metrics["auc"] > 0.5
 
 
+def test_risk_model_encodes_sector_and_region(spark, sf001):
+    names = {r.feature for r in audit.train_risk_model(spark, sf001).collect()}
+    assert "log_A41" in names and sum(n.startswith("sector=") for n in names) > 2 and sum(n.startswith("REGION_CODE=") for n in names) > 2
+
+
 def test_scored_year_outcomes_do_not_leak(spark, sf001, tmp_path):
     from taxlens.operators.cleaning import with_tin
     from taxlens.sources.tables import Tables

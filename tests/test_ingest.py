@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from taxlens.functions import normalize_tin
 from taxlens.plans import ingest
+from taxlens.sources.snapshots import read_latest
 from taxlens.sources.tables import Tables
 from tests.conftest import check_against_sql, rows_of_spark
 
@@ -36,3 +38,5 @@ def test_report_batches_in_any_order(spark, sf001, tmp_path):
     got = ingest.merge_report_batch(spark, str(tmp_path / "x"), b)
     once = ingest.merge_report_batch(spark, str(tmp_path / "y"), raw)
     assert sorted(rows_of_spark(got), key=str) == sorted(rows_of_spark(once), key=str)
+    held, bad = (read_latest(spark, str(tmp_path / d / "quarantine"), raw.schema) for d in "xy")
+    assert held.count() == bad.count() == raw.where(normalize_tin("tin").isNull()).distinct().count()
