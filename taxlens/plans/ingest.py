@@ -24,17 +24,16 @@ RECEIPT_COLUMNS = ["receipt_id", "line_no", "tin", "crn", "oin", "receipt_time",
                    "adg_code", "product_group", "quantity", "unit_price", "amount", "payment_type", "is_valid"]
 
 
-def _write_partitioned(df: DataFrame, path: str, column: str, order: list[str]) -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the partitions present in ``df``.
+def _write_partitioned(df: DataFrame, path: str, column: str, order: list[str]) -> str:
+    """Write ``df`` as the next snapshot under ``path``, partitioned by ``column``, and return its folder.
 
+    A load covers the whole table, so its snapshot replaces the one before.
     Range partitioning on (partition column, key) gives each task a narrow
     slice of partition values, so files stay few and large, and a very busy
     day is split across tasks instead of landing in one.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, column, *order).sortWithinPartitions(column, *order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+    return write_next(df.repartitionByRange(n, column, *order), path, [column], [column, *order])
 
 
 def clean_receipt_lines(raw: DataFrame) -> DataFrame:
@@ -62,17 +61,18 @@ def ingest_receipt_lines(spark: SparkSession, data_dir: str, out: str | None = N
     Each output is its own plan: the validity filter runs before the
     deduplication shuffle, so the clean table shuffles only valid lines and
     the quarantine only the few invalid ones, with no intermediate copy of
-    the whole table. Returns both written tables, read back.
+    the whole table. Both folders hold numbered snapshots, the latest of which
+    counts. Returns both written tables, read back.
     """
     out = out or run_dir(spark, "receipt_lines")
     clean = clean_receipt_lines(Tables(spark, data_dir).receipt_lines)
-    _write_partitioned(clean.where("is_valid"), f"{out}/clean", "sale_day", ["receipt_id", "line_no"])
+    good_path = _write_partitioned(clean.where("is_valid"), f"{out}/clean", "sale_day", ["receipt_id", "line_no"])
     # Quarantined lines are a small share of all lines: monthly partitions
     # keep their files few while still letting readers prune by period.
     bad = clean.where("NOT is_valid").withColumn("sale_month", F.trunc("sale_day", "month"))
-    _write_partitioned(bad, f"{out}/quarantine", "sale_month", ["sale_day", "receipt_id", "line_no"])
-    good_back = spark.read.schema(clean.schema).parquet(f"{out}/clean")
-    bad_back = spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
+    bad_path = _write_partitioned(bad, f"{out}/quarantine", "sale_month", ["sale_day", "receipt_id", "line_no"])
+    good_back = spark.read.schema(clean.schema).parquet(good_path)
+    bad_back = spark.read.schema(bad.schema).parquet(bad_path)
     return good_back.select(*RECEIPT_COLUMNS).unionByName(bad_back.select(*RECEIPT_COLUMNS))
 
 
@@ -106,8 +106,8 @@ def ingest_purchase_invoices(spark: SparkSession, data_dir: str, out: str | None
                            F.when(F.col("supplier_tin").isNotNull(), F.coalesce(F.col("_reg"), F.lit(False))))
                .withColumn("invoice_month", F.trunc("invoice_date", "month"))
                .select(*INVOICE_COLUMNS, "invoice_month"))
-    _write_partitioned(flagged, out, "invoice_month", ["invoice_id"])
-    return spark.read.schema(flagged.schema).parquet(out).select(*INVOICE_COLUMNS)
+    path = _write_partitioned(flagged, out, "invoice_month", ["invoice_id"])
+    return spark.read.schema(flagged.schema).parquet(path).select(*INVOICE_COLUMNS)
 
 
 INGEST_PURCHASE_INVOICES_SQL = f"""

@@ -1,12 +1,16 @@
 """Ingest jobs: SQL agreement, rerun idempotence and order-independent report merging."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxlens.functions import normalize_tin
 from taxlens.plans import ingest
 from taxlens.sources.snapshots import read_latest
-from taxlens.sources.tables import Tables
+from taxlens.sources.tables import RECEIPT_LINES, Tables
 from tests.conftest import check_against_sql, rows_of_spark
 
 
@@ -25,10 +29,24 @@ def test_rerun_replaces(spark, sf001, tmp_path):
     first = ingest.ingest_receipt_lines(spark, sf001, out).count()
     second = ingest.ingest_receipt_lines(spark, sf001, out).count()
     assert first == second
-    clean = spark.read.parquet(f"{out}/clean")
+    clean = read_latest(spark, f"{out}/clean", T.StructType.fromDDL("is_valid boolean"))
     assert clean.where(~F.col("is_valid")).count() == 0
 
 
+def test_invoice_rerun_replaces(spark, sf0001, tmp_path):
+    first, second = (ingest.ingest_purchase_invoices(spark, sf0001, str(tmp_path / "i")).count() for _ in range(2))
+    assert first == second > 0
+
+
+def test_corrected_line_leaves_the_quarantine(spark, tmp_path):
+    t = dt.datetime(2024, 1, 1, 10)
+    for i, tin in enumerate(["not a tin", "7"]):
+        line = (1, 1, tin, "K", "O", t, t, "2710.0", "FUEL", Decimal(1), Decimal(1), Decimal(1), "cash")
+        spark.createDataFrame([line], RECEIPT_LINES).write.parquet(str(tmp_path / f"{i}" / "receipt_lines.parquet"))
+        got = ingest.ingest_receipt_lines(spark, str(tmp_path / f"{i}"), str(tmp_path / "out")).collect()
+        assert [(r.tin, r.is_valid) for r in got] == [("00000007", True) if i else (None, False)]
+
+
 def test_report_batches_in_any_order(spark, sf001, tmp_path):
     raw = Tables(spark, sf001).tax_reports
     a, b, c = raw.randomSplit([1.0, 1.0, 1.0], seed=7)
