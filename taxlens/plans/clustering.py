@@ -225,6 +225,9 @@ def clustering_params(document: Mapping | str | None) -> dict:
         p["ADG_code"] = doc["adg"]
     if "path_to_plots" in doc and "plots_folder" not in doc:
         p["plots_folder"] = doc["path_to_plots"]
+    for key in ("target_column", "histogram_column"):
+        if p[key] and p[key] not in feat.TARGETS:
+            raise ValueError(f"unknown {key} {p[key]!r}; known: {feat.TARGETS}")
     tins = doc.get("TINs", doc.get("TIN"))
     p["tins"] = list(tins.keys()) if isinstance(tins, Mapping) else tins
     p["columns"] = {g: [doc[g]] if isinstance(doc[g], str) else list(doc[g]) for g in feat.FEATURE_GROUPS if doc.get(g) is not None}

@@ -256,8 +256,9 @@ def time_series_params(document: Mapping | str | None) -> dict:
 
 
 def run_time_series(spark: SparkSession, data_dir: str, request: Mapping | str | None = None,
-                    out: str | None = None, threshold: float = 3.0, slot: str = "weekday") -> DataFrame:
-    """Flag unusual daily sales per taxpayer and product group against a weekday baseline.
+                    out: str | None = None, threshold: float = 3.0, slot: str = "weekday",
+                    grain: str = "day") -> DataFrame:
+    """Flag unusual daily or hourly (``grain``) sales per taxpayer and product group against a weekday baseline.
 
     Steps: taxpayer-code pairs qualify when their baseline share of the
     taxpayer's amount reaches ``category_score``; qualifying lines under the
@@ -268,7 +269,8 @@ def run_time_series(spark: SparkSession, data_dir: str, request: Mapping | str |
     the chart tables to ``<out>/temporal`` and ``<out>/entity``; the written
     scored rows are returned. ``time_col``, ``product_id_col`` and
     ``target_col`` choose the receipt columns that make up the series;
-    ``product_group`` then holds the chosen product column.
+    ``product_group`` then holds the chosen product column. Hourly rows have
+    an ``hour`` in place of the ``day``.
     """
     p = time_series_params(request)
     b0, b1 = p["start_date"], p["end_date"]
@@ -292,23 +294,23 @@ def run_time_series(spark: SparkSession, data_dir: str, request: Mapping | str |
     lines = filter_entities(lines, p["tins"]).withColumn("adg_code", normalize_product_code("adg_code"))
     lines = lines.join(qualifying, ["tin", "adg_code"], "left_semi")
 
-    daily = ts.aggregate_series(lines, "day", time_col, product, target)
-    stats = ts.seasonal_baseline(daily, b0, b1, grain="day", slot=slot)
-    keys = daily.select(*ts.SERIES).distinct()
-    scored = ts.score_anomalies(daily, stats, e0, e1, grain="day", slot=slot, threshold=threshold,
+    sums = ts.aggregate_series(lines, grain, time_col, product, target)
+    stats = ts.seasonal_baseline(sums, b0, b1, grain=grain, slot=slot)
+    keys = sums.select(*ts.SERIES).distinct()
+    scored = ts.score_anomalies(sums, stats, e0, e1, grain=grain, slot=slot, threshold=threshold,
                                 series_keys=keys)
-    scored = scored.select("tin", F.col("product").alias("product_group"), F.to_date("bucket").alias("day"),
+    scored = scored.select("tin", F.col("product").alias("product_group"), (F.to_date("bucket") if grain == "day" else F.col("bucket")).alias(grain),
                            F.col("actual").cast("decimal(24,3)").alias("actual"), "expected", "std", "z",
                            "is_anomaly")
 
     out = out or run_dir(spark, "time_series")
-    scored.sortWithinPartitions("tin", "product_group", "day").write.mode("overwrite").parquet(f"{out}/scored")
+    scored.sortWithinPartitions("tin", "product_group", grain).write.mode("overwrite").parquet(f"{out}/scored")
     written = spark.read.schema(scored.schema).parquet(f"{out}/scored")
-    as_series = written.select(F.col("tin"), F.col("product_group").alias("product"), F.col("day").alias("bucket"),
+    as_series = written.select(F.col("tin"), F.col("product_group").alias("product"), F.col(grain).alias("bucket"),
                                "actual", "expected", "z", "is_anomaly")
     if p.get("plot_temporal"):
         ts.temporal_summary(as_series).withColumnRenamed("product", "product_group") \
-            .withColumnRenamed("bucket", "day").write.mode("overwrite").parquet(f"{out}/temporal")
+            .withColumnRenamed("bucket", grain).write.mode("overwrite").parquet(f"{out}/temporal")
     if p.get("plot_entity"):
         ts.entity_summary(as_series).write.mode("overwrite").parquet(f"{out}/entity")
     return written

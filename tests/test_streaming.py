@@ -82,3 +82,10 @@ def test_watermark_gives_up_on_very_late_lines(spark, tmp_path):
     assert got.get(dt.date(2024, 1, 1)) == Decimal("10.00")
     # the newest day is still open and reported all the same
     assert got.get(dt.date(2024, 3, 21)) == Decimal("1.00")
+
+
+def test_hourly_totals_compared(spark):
+    h = dt.datetime(2024, 1, 1, 10)
+    one = spark.createDataFrame([("1", "A", h, Decimal(1), None, 1), ("2", "A", h, Decimal(1), None, 1)], ss.HOURLY_SCHEMA)
+    two = spark.createDataFrame([("1", "A", h, Decimal(1), None, 1), ("2", "A", h, Decimal(2), None, 1), ("3", "A", h, None, None, 1)], ss.HOURLY_SCHEMA)
+    assert {r.tin: r.same for r in ss.compare_hourly_totals(one, two).collect()} == {"1": True, "2": False, "3": False}
