@@ -17,7 +17,7 @@ from taxlens.operators.cleaning import latest_reports
 from taxlens.plans.reports import registered_tins
 from taxlens.plans.sqlparts import LATEST_REPORTS_CTE, code_sql, tin_sql
 from taxlens.session import run_dir
-from taxlens.sources.snapshots import read_latest, write_next
+from taxlens.sources.snapshots import partition_values, read_latest, read_partitions, write_next
 from taxlens.sources.tables import TAX_REPORTS, Tables
 
 RECEIPT_COLUMNS = ["receipt_id", "line_no", "tin", "crn", "oin", "receipt_time", "received_at", "sale_day",
@@ -27,7 +27,6 @@ RECEIPT_COLUMNS = ["receipt_id", "line_no", "tin", "crn", "oin", "receipt_time",
 def _write_partitioned(df: DataFrame, path: str, column: str, order: list[str]) -> str:
     """Write ``df`` as the next snapshot under ``path``, partitioned by ``column``, and return its folder.
 
-    A load covers the whole table, so its snapshot replaces the one before.
     Range partitioning on (partition column, key) gives each task a narrow
     slice of partition values, so files stay few and large, and a very busy
     day is split across tasks instead of landing in one.
@@ -131,22 +130,22 @@ def merge_report_batch(spark: SparkSession, root: str, batch: DataFrame) -> Data
     ``report_id``, tins canonical); ``<root>/latest`` is derived from it, one
     row per ``(tin, period_month)``, and ``<root>/quarantine`` collects each
     distinct row with an invalid tin once. Because the latest table is a function of the set
-    of reports seen, batch order and repeated batches do not change it.
+    of reports seen, batch order and repeated batches do not change it. Both
+    tables are kept by month, and only the batch's months are read and written.
     """
     norm = batch.withColumn("tin", normalize_tin("tin"))
     bad = batch.where(normalize_tin("tin").isNull())
     held = read_latest(spark, f"{root}/quarantine", batch.schema)
     write_next((bad if held is None else held.unionByName(bad)).distinct(), f"{root}/quarantine")
-    old = read_latest(spark, f"{root}/history", REPORT_STORE_SCHEMA)
     seen = norm.where(F.col("tin").isNotNull())
-    if old is not None:
-        seen = old.unionByName(seen)
-    seen = seen.dropDuplicates(["report_id"])
-    hist_path = write_next(seen, f"{root}/history", sort_by=["tin", "period_month"])
-    history = spark.read.schema(REPORT_STORE_SCHEMA).parquet(hist_path)
+    months = partition_values(seen, "period_month")
+    old = read_partitions(spark, f"{root}/history", REPORT_STORE_SCHEMA, "period_month", months)
+    merged = old.unionByName(seen).dropDuplicates(["report_id", "period_month"])
+    _write_partitioned(merged, f"{root}/history", "period_month", ["tin"])
+    history = read_partitions(spark, f"{root}/history", REPORT_STORE_SCHEMA, "period_month", months)
     latest = latest_reports(history, with_revision_count=True).select(*LATEST_COLUMNS)
-    path = write_next(latest, f"{root}/latest", sort_by=["tin", "period_month"])
-    return spark.read.schema(latest.schema).parquet(path)
+    _write_partitioned(latest, f"{root}/latest", "period_month", ["tin"])
+    return read_partitions(spark, f"{root}/latest", latest.schema, "period_month")
 
 
 def load_latest_tax_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taxlens.functions import normalize_tin
 from taxlens.operators import registry as reg
 from taxlens.plans.sqlparts import cap_sql, tin_sql
 from taxlens.session import run_dir
-from taxlens.sources.snapshots import read_latest, write_next
+from taxlens.sources.snapshots import partition_values, read_partitions, write_next
 from taxlens.sources.tables import Tables
 
 HISTORY_SCHEMA = T.StructType([
@@ -17,13 +19,23 @@ HISTORY_SCHEMA = T.StructType([
     *[T.StructField(c, T.StringType()) for c in reg.ATTRIBUTES],
     T.StructField("recorded_at", T.TimestampNTZType()),
 ])
+# The history is kept in this many groups of taxpayers; a merge writes the groups its rows belong to.
+BUCKETS = 64
+STORE_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+
+
+def _with_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64("tin"), F.lit(BUCKETS)).cast("int"))
 
 
 def merge_into_history(spark: SparkSession, history_root: str, new_rows: DataFrame) -> DataFrame:
     """Merge raw registry rows into the history kept under ``history_root`` and return the new history."""
-    old = read_latest(spark, history_root, HISTORY_SCHEMA)
-    path = write_next(reg.merge_history(old, new_rows), history_root, sort_by=["tin", "valid_from"])
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    named = new_rows.select(normalize_tin("tin").alias("tin")).where("tin IS NOT NULL")
+    old = read_partitions(spark, history_root, STORE_SCHEMA, "bucket", partition_values(_with_bucket(named), "bucket"))
+    merged = _with_bucket(reg.merge_history(old.drop("bucket"), new_rows))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_next(merged.repartitionByRange(n, "bucket", "tin"), history_root, ["bucket"], ["bucket", "tin", "valid_from"])
+    return read_partitions(spark, history_root, STORE_SCHEMA, "bucket").drop("bucket")
 
 
 def registry_history(spark: SparkSession, data_dir: str, history_root: str | None = None) -> DataFrame:

@@ -4,13 +4,18 @@ A merge reads the latest complete snapshot and writes the next one, so a
 job never overwrites the files it is reading, a failed write leaves the
 previous snapshot intact (Spark writes ``_SUCCESS`` last), and a rerun
 can always start from the last good state.
+
+A partitioned table may write only the partitions that a merge changes. Its
+current state is then the newest copy of each partition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PREFIX = "v="
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _fs(spark: SparkSession, root: str):
@@ -41,6 +46,25 @@ def read_latest(spark: SparkSession, root: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(f"{root}/{_PREFIX}{versions[-1]}")
 
 
+def partition_values(df: DataFrame, column: str) -> list[str]:
+    """Names of the partitions that ``df`` touches; ``column`` must have few values, such as months or buckets."""
+    return [r[0] for r in df.select(F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))).distinct().collect()]
+
+
+def read_partitions(spark: SparkSession, root: str, schema, column: str, only: list[str] | None = None) -> DataFrame:
+    """The newest complete copy of each partition by ``column``, or of those named in ``only``."""
+    fs, _, jvm = _fs(spark, root)
+    newest = {}
+    for version in snapshot_versions(spark, root):
+        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{_PREFIX}{version}")):
+            name, _, value = st.getPath().getName().partition("=")
+            if name == column and (only is None or value in only):
+                newest[value] = f"{root}/{_PREFIX}{version}/{column}={value}"
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*newest.values()).select(*schema.fieldNames())
+
+
 def write_next(df: DataFrame, root: str, partition_by: list[str] | None = None,
                sort_by: list[str] | None = None) -> str:
     """Write ``df`` as the next snapshot and return its path."""

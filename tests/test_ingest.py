@@ -58,3 +58,14 @@ def test_report_batches_in_any_order(spark, sf001, tmp_path):
     assert sorted(rows_of_spark(got), key=str) == sorted(rows_of_spark(once), key=str)
     held, bad = (read_latest(spark, str(tmp_path / d / "quarantine"), raw.schema) for d in "xy")
     assert held.count() == bad.count() == raw.where(normalize_tin("tin").isNull()).distinct().count()
+
+
+def test_a_months_batch_writes_that_month_only(spark, sf0001, tmp_path):
+    raw, root = Tables(spark, sf0001).tax_reports, str(tmp_path / "t")
+    before = ingest.merge_report_batch(spark, root, raw).count()
+    month = raw.where("period_month = DATE'2023-05-01'")
+    after = ingest.merge_report_batch(spark, root, month.withColumn("report_id", F.col("report_id") + 10**9).withColumn("revision", F.lit(9)))
+    assert after.count() == before
+    assert {r.period_month for r in after.where("revision = 9").collect()} == {dt.date(2023, 5, 1)}
+    for table in ("history", "latest"):
+        assert [p.name for p in (tmp_path / "t" / table / "v=1").glob("*=*")] == ["period_month=2023-05-01"]

@@ -42,3 +42,13 @@ def test_merging_in_batches_equals_one_merge(spark, sf001, tmp_path):
     # merging the same rows again adds nothing
     again = registry.merge_into_history(spark, str(tmp_path / "o"), rows)
     assert again.count() == once.count()
+
+
+def test_one_taxpayers_rows_write_one_group_only(spark, sf0001, tmp_path):
+    from taxlens.sources.tables import Tables
+    rows = Tables(spark, sf0001).taxpayer_registry
+    once = registry.merge_into_history(spark, str(tmp_path / "h"), rows)
+    want = sorted(rows_of_spark(once), key=str)
+    again = registry.merge_into_history(spark, str(tmp_path / "h"), rows.where(F.col("tin") == rows.first().tin))
+    assert sorted(rows_of_spark(again), key=str) == want
+    assert len(list((tmp_path / "h" / "v=1").glob("bucket=*"))) == 1
