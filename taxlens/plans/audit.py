@@ -6,13 +6,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxlens.functions import year_flag
+from taxlens.functions import profitability, year_flag
 from taxlens.operators import audit as au
-from taxlens.operators.cleaning import attach_attribute, distinct_lines, latest_reports, with_tin
+from taxlens.operators.cleaning import attach_attribute, current_registry, distinct_lines, latest_reports, with_tin
 from taxlens.operators.features import combine_by_key
 from taxlens.operators.ranking import global_row_number, top_k_per_group
 from taxlens.operators.filters import year_bounds
-from taxlens.plans.features import FEATURE_TABLE_COLUMNS, build_feature_table, invoices_normalised
+from taxlens.plans.features import invoices_normalised
 from taxlens.plans.sqlparts import CURRENT_REGISTRY_CTE, LATEST_REPORTS_CTE, tin_sql
 from taxlens.session import run_concurrently, run_dir
 from taxlens.sources.requests import clean_tins, is_json_object, json_list
@@ -59,36 +59,32 @@ FROM a JOIN k USING (tin, TIME_FLAG) LEFT JOIN rep USING (tin, TIME_FLAG) LEFT J
 """
 
 
-AUDIT_EXTRA = ["log_A41", "log_sales", "sales_to_reported", "return_rate", "cancelled_share", "credit_note_share"]
-
-
 def audit_features(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """The feature table plus signals of under-reporting and unusual documents, written under ``out``.
+    """What the risk model looks at, per entity-year with any report, receipt line or invoice, written under ``out``.
 
-    Extra columns per entity-year: log-scaled reported revenue and receipt
-    sales, receipt sales relative to reported revenue, the share of return
-    lines, and the shares of cancelled invoices and credit notes among
-    purchases. All are aggregations keyed by ``(tin, TIME_FLAG)``.
+    Log-scaled reported revenue and receipt sales, receipt sales relative to
+    reported revenue, the profit margin, the shares of return lines and of
+    cancelled invoices among purchases, and the current sector and region.
     """
-    base = build_feature_table(spark, data_dir, f"{out}/base")
-    lines = with_tin(distinct_lines(Tables(spark, data_dir).receipt_lines, ["tin", "receipt_time", "amount", "quantity"]))
+    t = Tables(spark, data_dir)
+    rep = (latest_reports(t.tax_reports).groupBy("tin", year_flag("period_month").alias("TIME_FLAG"))
+           .agg(F.sum("revenue").alias("A41"), F.sum("cost").alias("cost")))
+    lines = with_tin(distinct_lines(t.receipt_lines, ["tin", "receipt_time", "amount", "quantity"]))
     rec = (lines.groupBy("tin", year_flag("receipt_time").alias("TIME_FLAG"))
            .agg(F.sum("amount").cast("double").alias("sales"),
                 F.avg(F.when(F.col("quantity") < 0, 1.0).otherwise(0.0)).alias("return_rate")))
     inv = (invoices_normalised(spark, data_dir)
            .groupBy(F.col("buyer_tin").alias("tin"), year_flag("invoice_date").alias("TIME_FLAG"))
-           .agg(F.avg(F.when(F.col("status") == "cancelled", 1.0).otherwise(0.0)).alias("cancelled_share"),
-                F.avg(F.when(F.col("doc_type") == "credit_note", 1.0).otherwise(0.0)).alias("credit_note_share")))
-    extra = combine_by_key([rec, inv])
+           .agg(F.avg(F.when(F.col("status") == "cancelled", 1.0).otherwise(0.0)).alias("cancelled_share")))
+    registered = current_registry(t.taxpayer_registry).select("tin", "sector", F.col("region_code").alias("REGION_CODE"))
     a41 = F.col("A41").cast("double")
-    t = (base.join(extra, ["tin", "TIME_FLAG"], "left")
-         .withColumns({"log_A41": F.log1p(F.greatest(a41, F.lit(0.0))),
-                       "log_sales": F.log1p(F.greatest(F.col("sales"), F.lit(0.0))),
-                       "sales_to_reported": F.when(a41 > 0, F.col("sales") / a41)})
-         .drop("sales"))
-    t = attach_attribute(t, Tables(spark, data_dir).taxpayer_registry, "region_code", "REGION_CODE")
-    t.write.mode("overwrite").parquet(f"{out}/audit")
-    return spark.read.schema(t.schema).parquet(f"{out}/audit")
+    table = (combine_by_key([rep, rec, inv]).join(registered, "tin", "left").fillna("UNKNOWN", ["sector", "REGION_CODE"])
+             .select("tin", "TIME_FLAG", F.log1p(F.greatest(a41, F.lit(0.0))).alias("log_A41"),
+                     F.log1p(F.greatest(F.col("sales"), F.lit(0.0))).alias("log_sales"),
+                     F.when(a41 > 0, F.col("sales") / a41).alias("sales_to_reported"),
+                     profitability("A41", "cost").alias("profitability"), "return_rate", "cancelled_share", "sector", "REGION_CODE"))
+    table.write.mode("overwrite").parquet(f"{out}/audit")
+    return spark.read.schema(table.schema).parquet(f"{out}/audit")
 
 
 def fit_risk_model(spark: SparkSession, features: DataFrame, audits: DataFrame, before: str) -> PipelineModel:
