@@ -43,12 +43,10 @@ def rings_of_three(sales: DataFrame) -> DataFrame:
     closing = sales.select("TIME_FLAG", F.col("seller").alias("y"), F.col("buyer").alias("z"), F.col("net").alias("yz"))
     found = sold.join(bought, ["TIME_FLAG", "x"]).where("y != z").join(closing, ["TIME_FLAG", "y", "z"])
 
-    def turned(first: str, *columns: str) -> list:
-        return [F.when(F.least("x", "y", "z") == F.col(first), F.struct(*[F.col(c).alias(n) for c, n in zip(columns, names)]))]
-
+    # The same ring read from each of its members; the reading from the smallest number counts.
     names = ["tin_a", "tin_b", "tin_c", "net_ab", "net_bc", "net_ca"]
-    ring = F.coalesce(*turned("x", "x", "y", "z", "xy", "yz", "zx"), *turned("y", "y", "z", "x", "yz", "zx", "xy"),
-                      *turned("z", "z", "x", "y", "zx", "xy", "yz"))
+    readings = [["x", "y", "z", "xy", "yz", "zx"], ["y", "z", "x", "yz", "zx", "xy"], ["z", "x", "y", "zx", "xy", "yz"]]
+    ring = F.coalesce(*[F.when(F.col(r[0]) == F.least("x", "y", "z"), F.struct(*[F.col(c).alias(n) for c, n in zip(r, names)])) for r in readings])
     return found.select("TIME_FLAG", ring.alias("ring")).select("TIME_FLAG", "ring.*")
 
 
