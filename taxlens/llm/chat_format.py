@@ -2,10 +2,11 @@
 
 A turn is rendered as ``<|im_start|>role``, a line break, its text,
 ``<|im_end|>`` and a line break. The text of a conversation is first rendered
-as it is and parsed again. If the turns that the parser recovers differ from
-the source, because a text contains marks of its own, its marks are escaped:
-each ``<|`` in it gets a backslash in between, and one more if it has some
-already, so that the parser can take exactly one away.
+as it is and parsed again. The parser takes every start and end mark for one,
+wherever it stands, as a tokenizer does. If the turns that it recovers differ
+from the source, because a text contains marks of its own, its marks are
+escaped: each ``<|`` in it gets a backslash in between, and one more if it has
+some already, so that the parser can take exactly one away.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNED = "assistant"
 
-_START, _END = r"<\\|im_start\\|>", r"<\\|im_end\\|>"
+_START = r"<\\|im_start\\|>"
+_MARK = r"<\\|im_(?:start|end)\\|>"
 
 
 def _escaped(text: str) -> str:
@@ -46,10 +48,12 @@ def _rendered(turns: str, escape: bool) -> str:
 
 def parse(formatted: str) -> Column:
     """The turns (role, text) of a formatted conversation, escapes undone."""
-    role = _role_out(_unescaped(f"regexp_extract(t, '^{_START}([^\\n]*)\\n', 1)"))
-    text = _unescaped(f"regexp_replace(t, '^{_START}[^\\n]*\\n', '')")
-    pieces = f"split({formatted}, '{_END}\\n', -1)"
-    return F.expr(f"transform(slice({pieces}, 1, size({pieces}) - 1), t -> struct({role} AS role, {text} AS text))")
+    role = _role_out(_unescaped("regexp_extract(t, '^([^\\n]*)\\n', 1)"))
+    text = _unescaped("regexp_replace(t, '^[^\\n]*\\n', '')")
+    pieces = f"split({formatted}, '{_MARK}', -1)"
+    # What stands between marks is in turn outside and inside of a turn; the last piece is not closed by a mark.
+    inside = f"filter(slice({pieces}, 1, size({pieces}) - 1), (t, i) -> i % 2 = 1)"
+    return F.expr(f"transform({inside}, t -> struct({role} AS role, {text} AS text))")
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
