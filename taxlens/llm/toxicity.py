@@ -3,9 +3,10 @@
 One model is estimated on toxic and one on ordinary texts, over sequences of
 five UTF-8 bytes of the lower-cased text, so that inflected and compounded
 insults are recognised in any language. Both models back off to the same
-continuation counts: an expression that neither class has seen, or that was
-too rare to keep, has the same probability in both and does not move the
-score. A text is judged by its worst passage: the highest difference of the
+continuation counts: an expression that neither class has seen has the same
+probability in both and does not move the score. Every expression seen is
+kept, however rare, so the table of expressions grows with the corpus: it is
+broadcast while it is small, and joined by key with the texts beyond. A text is judged by its worst passage: the highest difference of the
 two log-likelihoods over a window, divided by the window's length. Averaging
 over the whole text would let a long harmless text hide an insult.
 """
@@ -18,31 +19,33 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxlens.llm.texts import PAD, chunks, read_table, with_column
+from taxlens.llm.texts import chunks, read_table, with_column
 
 ORDER = 5
 WINDOW = 10
 DISCOUNT = 0.75
 # Bytes that any context may be followed by, all alike, where nothing better is known.
 ALPHABET = 64
-# An expression is kept if it makes up this share of a class, so at most
-# 1 / MIN_SHARE expressions a class are ever held in memory.
-MIN_SHARE = 1e-6
-MIN_COUNT = 2
+# A table of at most this many expressions, of 12 bytes each, is broadcast.
+SHORT_ROWS = 8_000_000
 CALIBRATION_SHARE = 5
 THRESHOLD = 0.7
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood differences by expression, and the line that turns a passage's difference into a probability."""
+    """Log-likelihood differences (key, gain) by expression, and the line that turns a passage's difference into a probability.
 
-    keys: np.ndarray
-    gains: np.ndarray
+    `held` has the keys in order and their gains, if they are few enough to be broadcast.
+    """
+
+    table: DataFrame
+    held: Broadcast | None
     slope: float = 1.0
     offset: float = 0.0
 
@@ -70,33 +73,38 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array((total - in_toxic).astype(np.int64)), pa.array(in_toxic.astype(np.int64))], names=["key", "ordinary", "toxic"])
 
 
-def _kneser_ney(keys: np.ndarray, counts: list[np.ndarray]) -> np.ndarray:
-    """log P(last byte | bytes before, toxic) - log P(last byte | bytes before, ordinary) for each expression."""
-    before, context = np.unique(keys & np.uint64((1 << 8 * (ORDER - 1)) - 1), return_inverse=True)
-    shorter, place = np.unique(keys >> np.uint64(8), return_inverse=True)
-    continuations = np.bincount(place).astype(float)
-    _, short_context = np.unique(shorter & np.uint64((1 << 8 * (ORDER - 2)) - 1), return_inverse=True)
-    seen = np.bincount(short_context, weights=continuations)[short_context]
-    kinds = np.bincount(short_context)[short_context]
-    shared = (np.maximum(continuations - DISCOUNT, 0) / seen + DISCOUNT * kinds / seen / ALPHABET)[place]
-    logs = []
-    for count in counts:
-        total = np.bincount(context, weights=count, minlength=len(before))
-        kinds = np.bincount(context, weights=count > 0, minlength=len(before))
-        rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        logs.append(np.log(np.maximum(count - DISCOUNT, 0) / np.maximum(total, 1)[context] + rest[context] * shared))
-    return (logs[1] - logs[0]).astype(np.float32)
-
-
-def _worst_passages(column: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """Highest mean difference over WINDOW bytes in each text; 0 for an empty text or without a model."""
+def _kneser_ney(counts: DataFrame) -> DataFrame:
+    """`counts` with gain: log P(last byte | bytes before, toxic) - log P(last byte | bytes before, ordinary) for each expression.
+
+    All that an expression is compared with has the same bytes between its
+    first and its last, so one shuffle by these serves every window.
+    """
+    first, last = F.col("key").bitwiseAND(0xFF), F.shiftrightunsigned("key", 8 * (ORDER - 1))
+    middle = F.shiftrightunsigned("key", 8).bitwiseAND((1 << 8 * (ORDER - 2)) - 1)
+    same, context = Window.partitionBy("middle"), Window.partitionBy("middle", "first")
+    counts = (counts.withColumns({"first": first, "middle": middle, "last": last}).repartition("middle")
+              .withColumn("continuations", F.count("*").over(Window.partitionBy("middle", "last"))))
+    # Each last byte stands in as many rows as it has continuations, so the inverses add up to the number of last bytes.
+    seen, kinds = F.count("*").over(same), F.round(F.sum(1 / F.col("continuations")).over(same))
+    counts = counts.withColumn("shared", F.greatest(F.col("continuations") - DISCOUNT, F.lit(0)) / seen + DISCOUNT * kinds / seen / ALPHABET)
+
+    def log_likelihood(count: str) -> Column:
+        total, kinds = F.sum(count).over(context), F.sum((F.col(count) > 0).cast("int")).over(context)
+        rest = F.when(total > 0, DISCOUNT * kinds / total).otherwise(1.0)
+        return F.log(F.greatest(F.col(count) - DISCOUNT, F.lit(0)) / F.greatest(total, F.lit(1)) + rest * F.col("shared"))
+
+    return counts.select("key", "ordinary", "toxic", (log_likelihood("toxic") - log_likelihood("ordinary")).cast("float").alias("gain"))
+
+
+def _worst_passages(column: pa.Array, keys: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """Highest mean difference over WINDOW bytes in each text; 0 for an empty text or without known expressions."""
     out = np.zeros(len(column))
-    if not len(model.keys):
+    if not len(keys):
         return out
     for part in chunks(column):
         found = _expressions(part.data)
-        place = np.minimum(np.searchsorted(model.keys, found), len(model.keys) - 1)
-        gain = np.where(model.keys[place] == found, model.gains[place], 0).astype(np.float64)
+        place = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+        gain = np.where(keys[place] == found, gains[place], 0).astype(np.float64)
         run = np.concatenate([[0.0], np.cumsum(gain)])
         windows = (run[WINDOW:] - run[:-WINDOW]) / WINDOW
         # Windows lie within a text and the gap before it, never in two texts.
@@ -108,17 +116,54 @@ def _worst_passages(column: pa.Array, model: ToxicityModel) -> np.ndarray:
     return out
 
 
-def _with_score(docs: DataFrame, model: ToxicityModel, text_col: str, out: str) -> DataFrame:
-    held = docs.sparkSession.sparkContext.broadcast(model)
+def _in_order(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and gains, sorted by key."""
+    keys = table.column("key").to_numpy().astype(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table.column("gain").to_numpy()[order]
+
+
+def _with_passage(docs: DataFrame, model: ToxicityModel, text_col: str, out: str) -> DataFrame:
+    """`docs` with the difference of each text's worst passage in a last column."""
+    docs, held = docs.drop(out), model.held
+    schema = T.StructType([*docs.schema.fields, T.StructField(out, T.DoubleType())])
+    if held is None:
+        return _with_joined_passage(docs, model.table, text_col, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = held.value
         for batch in batches:
-            x = model.slope * _worst_passages(batch.column(text_col), model) + model.offset
-            yield with_column(batch, out, pa.array(1 / (1 + np.exp(-np.clip(x, -500, 500)))))
+            yield with_column(batch, out, pa.array(_worst_passages(batch.column(text_col), *held.value)))
+
+    return docs.mapInArrow(run, schema)
+
+
+def _with_joined_passage(docs: DataFrame, table: DataFrame, text_col: str, schema: T.StructType) -> DataFrame:
+    """The same for a table of any size: texts are dealt into chunks, and each chunk meets only the expressions that it holds."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in chunks(batch.column(text_col)):
+                yield with_column(batch.slice(part.first, len(part)), "__chunk", pa.array(np.full(len(part), chunk)))
+                chunk += 1
+
+    def expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner = batch.column("__chunk").to_numpy()
+            edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-1))
+            for low, high in zip(edges, edges[1:]):
+                for part in chunks(batch.column(text_col).slice(low, high - low)):
+                    keys = np.unique(_expressions(part.data)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), owner[low])), pa.array(keys)], names=["__chunk", "key"])
 
-    docs = docs.drop(out)
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(out, T.DoubleType())]))
+    def judge(texts: pa.Table, known: pa.Table) -> pa.Table:
+        worst = _worst_passages(texts.column(text_col).combine_chunks(), *_in_order(known))
+        return texts.drop_columns("__chunk").append_column(schema.names[-1], pa.array(worst))
+
+    # Chunks depend on the order of rows, so they are written before they are used twice.
+    dealt = docs.mapInArrow(deal, T.StructType([*docs.schema.fields, T.StructField("__chunk", T.LongType())])).checkpoint()
+    known = dealt.select("__chunk", text_col).mapInArrow(expressions, "__chunk long, key long").join(table, "key").select("__chunk", "key", "gain")
+    return dealt.groupBy("__chunk").cogroup(known.groupBy("__chunk")).applyInArrow(judge, schema)
 
 
 def _fit_line(x: np.ndarray, bad: np.ndarray, good: np.ndarray) -> tuple[float, float]:
@@ -153,27 +198,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     part = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE))
     counts = (texts.where(part > 0).join(marks.where(part > 0), "doc_id").select("text", "toxic")
               .mapInArrow(_count_batches, "key long, ordinary long, toxic long")
-              .groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))).checkpoint()
-    sums = counts.agg(F.coalesce(F.sum("ordinary"), F.lit(0)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    kept = counts.where((F.col("ordinary") + F.col("toxic") >= MIN_COUNT)
-                        & ((F.col("ordinary") >= MIN_SHARE * sums[0]) | (F.col("toxic") >= MIN_SHARE * sums[1]))).toArrow()
-    keys = kept.column("key").to_numpy().astype(np.uint64)
-    order = np.argsort(keys)
-    keys = keys[order]
-    model = ToxicityModel(keys, np.zeros(len(keys), np.float32))
-    if min(sums) > 0 and len(keys):
-        model.gains = _kneser_ney(keys, [kept.column(c).to_numpy()[order] for c in ("ordinary", "toxic")])
-
-    held = docs.sparkSession.sparkContext.broadcast(model)
-
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = np.round(_worst_passages(batch.column("text"), held.value), 2)
-            yield pa.RecordBatch.from_arrays([pa.array(x), batch.column("toxic")], names=["x", "toxic"])
-
-    seen = (texts.where(part == 0).join(marks.where(part == 0), "doc_id").select("text", "toxic")
-            .mapInArrow(passages, "x double, toxic boolean")
-            .groupBy("x").agg(F.sum(F.col("toxic").cast("int")).alias("bad"), F.sum((~F.col("toxic")).cast("int")).alias("good"))
+              .groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    table = _kneser_ney(counts).checkpoint()
+    *sums, n = table.agg(F.coalesce(F.sum("ordinary"), F.lit(0)), F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    table = table.select("key", "gain") if min(sums) > 0 else table.select("key", "gain").limit(0)
+    model = ToxicityModel(table, docs.sparkSession.sparkContext.broadcast(_in_order(table.toArrow())) if n <= SHORT_ROWS else None)
+    seen = (_with_passage(texts.where(part == 0).join(marks.where(part == 0), "doc_id").select("text", "toxic"), model, "text", "x")
+            .groupBy(F.round("x", 2).alias("x")).agg(F.sum(F.col("toxic").cast("int")).alias("bad"), F.sum((~F.col("toxic")).cast("int")).alias("good"))
             .orderBy("x").toArrow())
     x, bad, good = (seen.column(c).to_numpy().astype(float) for c in ("x", "bad", "good"))
     if bad.sum() and good.sum():
@@ -192,7 +223,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     NULL and empty texts get the score of a text without any known
     expression. An existing column named `out` is replaced.
     """
-    return _with_score(docs, model, text_col, out)
+    # The passage's difference gives way to the score in the same column.
+    return _with_passage(docs, model, text_col, out).withColumn(out, 1 / (1 + F.exp(-(model.slope * F.col(out) + model.offset))))
 
 
 def is_held_out(doc_id: str = "doc_id"):

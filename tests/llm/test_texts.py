@@ -12,6 +12,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from taxlens.llm import toxicity
 from taxlens.llm.chat_format import format_conversations, learned_text, parse
 from taxlens.llm.decontamination import find_leaks, without_leaks
 from taxlens.llm.graphs import connected_components
@@ -149,6 +150,20 @@ def test_toxicity_is_learned_from_words(spark):
     assert all(0 <= r.score <= 1 for r in score_toxicity(docs, nothing).collect())
 
 
+def test_rare_toxic_words_count_in_a_large_corpus(spark, monkeypatch):
+    # Made-up texts of over five million letters; one toxic word stands in half of them, another twice in a single one.
+    r = random.Random(5)
+    rows = [(i, " ".join("".join(r.choices("abcdefghij", k=6)) for _ in range(4000)) + " kmnwst" * (i % 2 == 0) + " zorvux zorvux" * (i == 0), "a") for i in range(200)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(200)], "doc_id long, toxic int")
+    few = documents(spark, [(1, "zorvux", "a"), (2, "qqqqqq", "a"), (3, None, "a"), *[(i + 10, t, s) for i, t, s in rows[:20]]])
+    scores = {r.doc_id: r.score for r in score_toxicity(few, fit_toxicity(docs, labels)).collect()}
+    assert scores[1] > scores[2]
+    # A table too large to be broadcast gives the same scores.
+    monkeypatch.setattr(toxicity, "SHORT_ROWS", 0)
+    assert {r.doc_id: r.score for r in score_toxicity(few, fit_toxicity(docs, labels)).collect()} == pytest.approx(scores)
+
+
 def test_neighbours_match_brute_force(spark):
     import numpy as np
     rng = np.random.default_rng(1)
