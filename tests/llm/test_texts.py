@@ -7,12 +7,15 @@ from __future__ import annotations
 
 import random
 import re
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
 
-from taxlens.llm import toxicity
+from taxlens.llm import near_duplicates, toxicity
 from taxlens.llm.chat_format import format_conversations, learned_text, parse
 from taxlens.llm.decontamination import find_leaks, without_leaks
 from taxlens.llm.graphs import connected_components
@@ -22,6 +25,8 @@ from taxlens.llm.nearest import search_nearest, usable_vectors
 from taxlens.llm.page_text import extract_text
 from taxlens.llm.repeats import without_repeats
 from taxlens.llm.secret_scan import KINDS, with_secrets, without_secrets
+from taxlens.llm.shingles import shingles
+from taxlens.llm.texts import chunks
 from taxlens.llm.toxicity import fit_toxicity, score_toxicity
 from taxlens.llm.url_filter import judge_urls
 
@@ -71,6 +76,19 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_meet_where_their_common_part_weighs_little():
+    shared, rows = prose(20, 94), []
+    for i in range(400):
+        rows.append(" ".join(shared + prose(1000 + i, 10)))
+    part = next(chunks(pa.array([" ".join(shared)])))
+    weights = np.ones(1 << near_duplicates.SKETCH_BITS)
+    weights[(shingles(part)[0] >> np.uint64(64 - near_duplicates.SKETCH_BITS)).astype(int)] = near_duplicates.LEAST_WEIGHT
+    batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array(rows)], names=["node", "text"])
+    keys = [set(k) for out in near_duplicates._band_keys(SimpleNamespace(value=weights))(iter([batch])) for k in out.column("keys").to_pylist()]
+    # Two texts share 90 of 110 shingles.
+    assert sum(not a & b for a, b in zip(keys[::2], keys[1::2])) <= 1
+
+
 def test_leaks_survive_small_changes_and_surrounding_text(spark):
     item = prose(5, 40)
     edited = [*item]
@@ -165,7 +183,6 @@ def test_rare_toxic_words_count_in_a_large_corpus(spark, monkeypatch):
 
 
 def test_neighbours_match_brute_force(spark):
-    import numpy as np
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(20, 16))
     x = centres[rng.integers(0, 20, 2000)] + 0.3 * rng.normal(size=(2000, 16))
