@@ -22,7 +22,7 @@ from taxlens.llm.shingles import mixed, powers, word_hashes
 from taxlens.llm.texts import Chunk, broadcast_if_small, chunks, read_table
 
 MIN_WORDS = 20
-LONG_SENTENCE, CUT_EVERY = 40, 10
+LONG_SENTENCE, CUT_EVERY = 40, 4
 # Tables of at most this many runs or spans, of some 50 bytes each, are broadcast.
 SHORT_ROWS = 200_000
 

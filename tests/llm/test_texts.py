@@ -215,6 +215,13 @@ def test_repeated_passages_stay_once(spark):
     assert re.sub(r"\s+", " ", got[2]).strip() == rows[1][1].replace(passage, "").strip()
 
 
+def test_passages_repeated_within_unpunctuated_text_are_removed(spark):
+    passages = [prose(200 + i, 51 + i % 10) for i in range(60)]
+    rows = [(2 * i + k, " ".join(prose(300 + 2 * i + k, 60) + p + prose(500 + 2 * i + k, 60)), "a") for i, p in enumerate(passages) for k in range(2)]
+    got = {r.doc_id: r for r in without_repeats(documents(spark, rows)).collect()}
+    assert [i for i in range(60) if got[2 * i].removed or not got[2 * i + 1].removed] == []
+
+
 def test_repeated_lines_without_end_marks_are_removed(spark):
     # Made-up lines that repeat one word after the other, and prose without any end mark.
     stutter, plain = " ".join(w for w in prose(60, 8) for _ in range(14)), " ".join(prose(61, 400))
