@@ -98,8 +98,8 @@ def _frequent(longest: int) -> Callable:
 
 def _common(found: Counter) -> pa.RecordBatch:
     # A feature that is frequent in the corpus is so in some batch at least.
-    kept = {f: n for f, n in found.items() if n > 1 and n >= FREQUENT * found.total() and len(f) <= LONGEST_FREQUENT}
-    kept[b""] = found.total()
+    total = found.total()
+    kept = {f: n for f, n in found.items() if n > 1 and n >= FREQUENT * total and len(f) <= LONGEST_FREQUENT} | {b"": total}
     return pa.RecordBatch.from_arrays([pa.array(list(kept), pa.binary()), pa.array(list(kept.values()), pa.int64())], names=["feature", "n"])
 
 
