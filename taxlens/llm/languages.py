@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxlens.llm.texts import chunks, read_table
+from taxlens.llm.texts import broadcast_if_small, chunks, read_table
 
 # The automata are fitted on at most so many characters of labelled text a language, and so many in all.
 SAMPLE, ALL_SAMPLES = 50_000, 200_000
@@ -154,7 +154,7 @@ def language_samples(docs: DataFrame, sample: int = SAMPLE, all_samples: int = A
     sample = min(sample, all_samples // max(sizes.count(), 1))
     # Draws are spread over all 64-bit numbers: this keeps about three times what is needed, and all of a rare language.
     few = F.col("draw") / 2.0 ** 64 + 0.5 < 3 * sample / F.col("size")
-    drawn = known.join(sizes, "lang").where(few).select("lang", "text", "draw").distinct()
+    drawn = known.join(broadcast_if_small(sizes), "lang").where(few).select("lang", "text", "draw").distinct()
     order = Window.partitionBy("lang").orderBy(size > sample // 10, "draw", "text").rowsBetween(Window.unboundedPreceding, -1)
     return (drawn.withColumn("before", F.coalesce(F.sum(size).over(order), F.lit(0))).where(F.col("before") < sample)
             .select("lang", F.left("text", sample - F.col("before")).alias("text")))
