@@ -9,6 +9,8 @@ string's character class. Strings on the allow list are suppressed.
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,13 @@ WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # Most bits a character in a window of ordinary text, by the characters that the whole string consists of.
 LIMITS = ((r"^[0-9A-Fa-f-]+$", 3.3), (r"^[A-Za-z0-9]+$", 3.75), (r".", 3.9))
-# Identifiers that are no secrets: UUIDs, words joined by separators or followed by a number, and paths.
-ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^[/_=+-]*([A-Za-z]+[/_=+-]+|[0-9]+[/_=+-]+)*([A-Za-z]*[0-9]*)[/_=+-]*$")
+# Identifiers that are no secrets: UUIDs, and words or numbers with separators between them, the last word with a number after it.
+UUID = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+SEPARATORS, PLAIN, LAST = r"[/_=+-]+", r"^([A-Za-z]+|[0-9]+)$", r"^[A-Za-z]*[0-9]*$"
+
+# How often each character stands in a window: BITS bits a character, PACKED characters a number, from the first one that candidates may hold.
+BITS, PACKED, FIRST = 5, 12, ord("+")
+NUMBERS = (ord("z") - FIRST) // PACKED + 1
 
 
 def _quoted(pattern: str) -> str:
@@ -34,39 +41,56 @@ def _quoted(pattern: str) -> str:
 
 
 def _matches(pattern: str) -> str:
-    """Leftmost non-overlapping matches in __text as (m, start, end), placed by the lengths of what lies between them."""
-    start = "acc.at + char_length(x.`1`)"
-    return f"""aggregate(arrays_zip(regexp_extract_all(__text, {_quoted(pattern)}, 0), split(__text, {_quoted(pattern)}, -1)),
-        named_struct('at', 0, 'found', CAST(array() AS array<struct<m: string, start: int, end: int>>)),
-        (acc, x) -> IF(x.`0` IS NULL, acc, named_struct('at', {start} + char_length(x.`0`),
-            'found', array_append(acc.found, named_struct('m', x.`0`, 'start', {start}, 'end', {start} + char_length(x.`0`))))),
-        acc -> acc.found)"""
+    """Leftmost non-overlapping matches in __text as (m, start, end), placed by the lengths of what lies between them.
+
+    What a fold has gathered is copied at every step, so starts are gathered
+    as four bytes each: a text may hold very many matches.
+    """
+    found, between = f"regexp_extract_all(__text, {_quoted(pattern)}, 0)", f"split(__text, {_quoted(pattern)}, -1)"
+    starts = f"""aggregate(zip_with({found}, {between}, (m, gap) -> struct(char_length(gap) AS gap, char_length(m) AS size)),
+        named_struct('at', 0, 'starts', X''),
+        (acc, x) -> IF(x.size IS NULL, acc, named_struct('at', acc.at + x.gap + x.size, 'starts', concat(acc.starts, unhex(lpad(hex(acc.at + x.gap), 8, '0'))))),
+        acc -> acc.starts)"""
+    start = "CAST(conv(hex(substr(s.starts, 4 * i + 1, 4)), 16, 10) AS int)"
+    return f"""flatten(transform(array(named_struct('starts', {starts}, 'found', {found})), s ->
+        transform(s.found, (m, i) -> named_struct('m', m, 'start', {start}, 'end', {start} + char_length(m)))))"""
 
 
 def _entropy(string: str) -> str:
-    """Highest entropy, in bits a character, of any window of the string."""
-    return f"""aggregate(sequence(1, char_length({string})),
-        named_struct('s', {string}, 'counts', array_repeat(0, 128), 'sum', 0D, 'best', 0D),
-        (acc, i) -> {_step()}, acc -> acc.best)"""
+    """Highest entropy, in bits a character, of any window of the string, which is at least as long as one.
+
+    As one character enters the window and another leaves, two counts change;
+    `sum` is that of n log n over all counts n.
+    """
+    def count(code: str) -> str:
+        return f"(shiftrightunsigned(get(acc.counts, {code} DIV {PACKED}), {BITS} * ({code} % {PACKED})) & {(1 << BITS) - 1}L)"
+
+    def one(code: str) -> str:
+        return f"IF(at = {code} DIV {PACKED}, shiftleft(1L, {BITS} * ({code} % {PACKED})), 0L)"
 
+    def grows(n: str) -> str:
+        # What n log n gains as n becomes n + 1.
+        gains = [(n + 1) * log2(n + 1) - n * log2(max(n, 1)) for n in range(WINDOW)]
+        return f"get(array({', '.join(f'{gain!r}D' for gain in gains)}), CAST({n} AS int))"
 
-def _step() -> str:
-    """One character enters the window and the one WINDOW places before leaves; sum is that of n log n over the counts n."""
-    gain = "(({0} + 1) * log2({0} + 1) - IF({0} > 0, {0} * log2({0}), 0))"
-    entered = "ascii(substr(acc.s, i, 1))"
-    left = f"IF(i > {WINDOW}, ascii(substr(acc.s, i - {WINDOW}, 1)), -1)"
-    same = f"({entered} = {left})"
-    n_in, n_out = f"get(acc.counts, {entered})", f"(get(acc.counts, {left}) - 1)"
-    total = f"(acc.sum + IF({same}, 0D, {gain.format(n_in)} - IF(i > {WINDOW}, {gain.format(n_out)}, 0D)))"
-    return f"""named_struct('s', acc.s,
-        'counts', IF({same}, acc.counts, transform(acc.counts, (n, c) -> n + IF(c = {entered}, 1, 0) - IF(c = {left}, 1, 0))),
-        'sum', {total}, 'best', IF(i >= {WINDOW}, greatest(acc.best, log2({WINDOW}) - {total} / {WINDOW}), acc.best))"""
+    codes, entropy = f"transform(split({string}, ''), c -> CAST(ascii(c) - {FIRST} AS int))", f"log2({WINDOW}) - acc.sum / {WINDOW}"
+    leaving = f"concat(array_repeat(CAST(NULL AS int), {WINDOW}), slice({codes}, 1, char_length({string}) - {WINDOW}))"
+    return f"""aggregate(zip_with({codes}, {leaving}, (entered, left) -> struct(entered, left)),
+        named_struct('counts', array_repeat(0L, {NUMBERS}), 'sum', 0D, 'best', 0D),
+        (acc, x) -> named_struct(
+            'counts', IF(x.entered <=> x.left, acc.counts, transform(acc.counts, (n, at) -> n + {one("x.entered")} - {one("x.left")})),
+            'sum', IF(x.entered <=> x.left, acc.sum, acc.sum + {grows(count("x.entered"))} - coalesce({grows(count("x.left") + " - 1")}, 0D)),
+            'best', IF(x.left IS NULL, 0D, greatest(acc.best, {entropy}))),
+        acc -> greatest(acc.best, {entropy}))"""
 
 
 def _is_random(string: str) -> str:
     limit = "CASE " + " ".join(f"WHEN {string} RLIKE {_quoted(p)} THEN {most}D" for p, most in LIMITS) + " END"
-    allowed = " OR ".join(f"{string} RLIKE {_quoted(p)}" for p in ALLOWED)
-    return f"({string} RLIKE '[0-9]' AND {string} RLIKE '[A-Za-z]' AND NOT ({allowed}) AND {_entropy(string)} > {limit})"
+    parts = f"array_remove(split({string}, {_quoted(SEPARATORS)}), '')"
+    words = f"(forall(slice({parts}, 1, size({parts}) - 1), p -> p RLIKE {_quoted(PLAIN)}) AND element_at({parts}, -1) RLIKE {_quoted(LAST)})"
+    # A known shape of these kinds lies within one candidate or in none.
+    known = f"({string} RLIKE {_quoted(HEX)} OR {string} RLIKE {_quoted(ACCESS)} OR {string} RLIKE {_quoted(UUID)})"
+    return f"({string} RLIKE '[0-9]' AND {string} RLIKE '[A-Za-z]' AND NOT ({known} OR {words}) AND {_entropy(string)} > {limit})"
 
 
 def with_secrets(docs: DataFrame, text_col: str = "text", out: str = "secrets") -> DataFrame:
@@ -84,7 +108,7 @@ def with_secrets(docs: DataFrame, text_col: str = "text", out: str = "secrets")
             transform(filter({_matches(pattern)}, x -> {keep[kind]}), x -> named_struct('start', x.start, 'kind', {order}, 'end', x.end)),
             CAST(array() AS array<struct<start: int, kind: int, end: int>>))"""))
     base = "concat(__assign, __access, __hex)"
-    new = f"filter(__entropy, e -> NOT exists({base}, b -> b.start < e.end AND e.start < b.end))"
+    new = "filter(__entropy, e -> NOT exists(__assign, b -> b.start < e.end AND e.start < b.end))"
     return found.withColumn(out, F.expr(f"array_sort(concat({base}, {new}))")).drop("__text", *[f"__{k}" for k in KINDS])
 
 
