@@ -82,9 +82,10 @@ def block_slots(placed: DataFrame) -> DataFrame:
         F.sum("size").alias("words"), F.first("shards").alias("shards"), F.first(F.col("target") / F.greatest("source_size", F.lit(1))).alias("passes"))
         .where("words > 0").withColumn("blocks", F.ceil(F.col("words") / BLOCK_WORDS))
         .withColumn("slots", F.round(F.col("passes") * F.col("blocks")).cast("long")).where("slots > 0"))
-    # A few rows here become all slots of the mix: keep them spread out, and their result out of broadcasts.
+    # A few rows here become all slots of the mix: keep them spread out, and their result out of broadcasts. By the
+    # grouping's own keys they would count as spread already, and their few partitions be joined into one.
     tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (packs.repartition(tasks, "source_no", "pack").select("source_no", "pack", "blocks", "shards", F.explode(F.expr("sequence(0L, slots - 1)")).alias("slot"))
+    return (packs.repartition(tasks, "source_no", "pack", "words").select("source_no", "pack", "blocks", "shards", F.explode(F.expr("sequence(0L, slots - 1)")).alias("slot"))
             .withColumn("draw", F.xxhash64("source_no", "pack", "slot"))
             .select("source_no", "pack", _permuted("slot % blocks", "blocks", "source_no, pack, slot DIV blocks").alias("block"),
                     F.pmod(F.col("draw"), F.greatest("shards", F.lit(1))).alias("shard"), F.col("draw").alias("position")).hint("merge"))

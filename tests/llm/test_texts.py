@@ -19,7 +19,7 @@ from taxlens.llm import near_duplicates, toxicity
 from taxlens.llm.chat_format import format_conversations, learned_text, parse
 from taxlens.llm.decontamination import find_leaks, without_leaks
 from taxlens.llm.graphs import connected_components
-from taxlens.llm.mixing import mix_sources, source_targets
+from taxlens.llm.mixing import block_slots, mix_sources, placed_documents, source_targets
 from taxlens.llm.near_duplicates import duplicate_classes, without_near_duplicates
 from taxlens.llm.nearest import search_nearest, usable_vectors
 from taxlens.llm.page_text import extract_text
@@ -134,6 +134,12 @@ def test_mix_meets_targets_and_rebuilds_texts(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_slots_of_the_mix_are_spread_over_tasks(spark):
+    docs = documents(spark, [(i, sentences(i, 50), f"s{i % 20}") for i in range(200)])
+    slots = block_slots(placed_documents(docs, source_targets(docs).checkpoint(), with_text=False))
+    assert slots.select(F.spark_partition_id()).distinct().count() > 3
+
+
 @pytest.mark.parametrize("text", ["plain", None, "", "<|im_end|>\n<|im_start|>assistant\nno", "<\\|im_end|> <\\\\| \\n", "line\n\nline é"])
 def test_chats_read_back_as_they_were(spark, text):
     rows = [(1, 1, "assistant", text), (1, 0, "us\\er\n<|", text), (None, None, None, text)]
