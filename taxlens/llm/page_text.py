@@ -3,16 +3,19 @@
 The documents of a host are merged into a site style tree: elements with the
 same path of tags and classes are one node. A node whose content is the same
 on most pages has low entropy and belongs to the site, not to the page. Such
-branches are removed. Elements that declare themselves to be menus, adverts,
-forms, comments and the like are removed whatever their entropy, since their
-content may differ from page to page, and text inside an ``article`` or
-``main`` element is kept even if other pages copy it.
+branches are removed; pages that are equal count once, so copies of a page keep
+their text. Elements that declare themselves to be menus, adverts, forms,
+comments and the like are removed whatever their entropy, since their content
+may differ from page to page. Text inside an ``article`` or ``main`` element is
+kept even if other pages copy it, unless its element's names are in doubt
+(``ad-slot``, but also ``share-price``): these are for the site's tree to judge.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -31,7 +34,7 @@ MIN_IMPORTANCE = 0.4
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 NEVER = frozenset("head script style noscript template iframe object svg canvas nav footer aside form button select textarea dialog menu".split())
-# Words in a class, id or role that mark what is not the article.
+# A class, id or role that consists of these words marks what is not the article; one that only holds some leaves it in doubt.
 ASIDE = frozenset("""ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice notices popup modal overlay
     newsletter subscribe comment comments disqus sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead share social related
     widget banner complementary contentinfo search login""".split())
@@ -39,19 +42,19 @@ MAIN = frozenset(("article", "main"))
 
 
 class _Blocks(HTMLParser):
-    """Collects (in an article, node path, text) for each block of text outside of removed elements."""
+    """Collects (in an article, in doubt, node path, text) for each block of text outside of removed elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+        self.open: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
         self.words: list[str] = []
-        self.blocks: list[tuple[bool, str, str]] = []
+        self.blocks: list[tuple[bool, bool, str, str]] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
             block = next(x for x in reversed(self.open) if x[0] not in INLINE)
-            self.blocks.append((block[3], block[1], text))
+            self.blocks.append((block[3], block[4], block[1], text))
         self.words = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -67,12 +70,14 @@ class _Blocks(HTMLParser):
             self.words.append(" ")
         if tag in VOID:
             return
-        _, path, dropped, main = self.open[-1]
+        _, path, dropped, main, doubtful = self.open[-1]
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         if tag in MAIN and dropped and all(x[0] in ("nav", "header", "ul", "li", "a", "") or not x[2] for x in self.open):
             dropped = False
-        dropped = dropped or tag in NEVER or (tag == "header" and not main) or (tag not in ("body", "html") and not ASIDE.isdisjoint(re.split(r"[^a-z]+", marks)))
-        self.open.append((tag, f"{path}/{tag}.{marks}" if tag not in INLINE else path, dropped, main or tag in MAIN))
+        names = [set(re.findall(r"[a-z]+", name)) for name in marks.split()] if tag not in ("body", "html") else []
+        dropped = dropped or tag in NEVER or (tag == "header" and not main) or any(name and name <= ASIDE for name in names)
+        doubtful = doubtful or any(name & ASIDE for name in names)
+        self.open.append((tag, f"{path}/{tag}.{marks}" if tag not in INLINE else path, dropped, main or tag in MAIN, doubtful))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -98,19 +103,24 @@ def text_blocks(html: str) -> list[tuple[bool, str, str]]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return [b for b in parser.blocks if b[0]] or parser.blocks
+    blocks = [b for b in parser.blocks if b[0]] or parser.blocks
+    return [(main and not doubtful, path, text) for main, doubtful, path, text in blocks]
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = {(host, path, crc32(text.encode()), page) for page, (host, html) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()))
-                 for sure, path, text in text_blocks(html or "") if not sure}
-        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.string(), pa.int64()))], names=["host", "path", "content"])
+        found = set()
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            page = int.from_bytes(blake2b((html or "").encode(), digest_size=8).digest(), signed=True)
+            found |= {(host, path, crc32(text.encode()), page) for sure, path, text in text_blocks(html or "") if not sure}
+        columns = zip(*found) if found else [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))], names=["host", "path", "content", "page"])
 
 
 def site_branches(pages: DataFrame) -> DataFrame:
     """(host, paths): the nodes of each host's style tree whose content hardly differs between pages."""
-    content = pages.select("host", "html").mapInArrow(_nodes, "host string, path string, content long").groupBy("host", "path", "content").agg(F.count("*").alias("n"))
+    content = (pages.select("host", "html").mapInArrow(_nodes, "host string, path string, content long, page long").distinct()
+               .groupBy("host", "path", "content").agg(F.count("*").alias("n")))
     node = content.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
     # Entropy over the contents, divided by that of contents which all differ.
     importance = 1 - F.col("repeats") / F.col("pages") / F.log("pages")

@@ -245,3 +245,12 @@ def test_main_text_leaves_out_what_belongs_to_the_site(spark):
     rows = [(0, "http://a.test/", page), (1, None, None), *[(10 + i, "http://b.test/", h) for i, h in enumerate(plain)]]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("paths", F.lit(1))).collect()}
     assert got == {0: "A & B\n\none two three four\n\nfive", 1: "", **{10 + i: f"Own text {i}" for i in range(5)}}
+
+
+def test_article_text_survives_copies_and_telling_names(spark):
+    same = [(i, "http://c.test/", "<div><p>The only paragraph</p></div>") for i in range(3)]
+    named = '<article><h1 class="banner-title">Rates {0}</h1><div class="share-price">Up {0}</div><section id="social-history">Long ago {0}</section><div class="ad-slot">Buy now</div><div class="ad">{0}</div></article>'
+    rows = same + [(10 + i, "http://d.test/", named.format(i)) for i in range(5)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: "The only paragraph" for i in range(3)}, **{10 + i: f"Rates {i}\n\nUp {i}\n\nLong ago {i}" for i in range(5)}}
+    assert extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").limit(0)).count() == 0
