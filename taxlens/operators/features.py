@@ -158,7 +158,7 @@ def build_features(latest: DataFrame, lines: DataFrame | None, invoices: DataFra
 
     ``latest`` are the latest monthly reports; ``lines`` distinct receipt
     lines; ``invoices`` normalised invoices; ``registry`` raw registry rows.
-    Count columns are 0 for a key without lines; other missing inputs are NULL.
+    Count and product share columns are 0 for a key without lines; other missing inputs are NULL.
     """
     parts = [report_features(latest, ("var1", "var2", "var3") if metrics else ())]
     if lines is not None:
@@ -171,6 +171,9 @@ def build_features(latest: DataFrame, lines: DataFrame | None, invoices: DataFra
     if lines is not None:
         t = t.withColumns({"OIN_COUNT": F.coalesce("OIN_COUNT", F.lit(0)),
                            "CRN_COUNT": F.coalesce("CRN_COUNT", F.lit(0))})
+    if product_shares is not None:
+        # A year without receipts sold nothing under any code.
+        t = t.select([F.coalesce(_q(c), F.lit(0.0)).alias(c) if c in product_shares.columns and c not in KEY else _q(c) for c in t.columns])
     t = t.withColumns({"productivity": productivity("A41", "AVG_N_EMPLOYEES"),
                        "profitability": profitability("A41", "cost")})
     if registry is not None:

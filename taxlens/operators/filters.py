@@ -130,15 +130,3 @@ def tag_windows(df: DataFrame, time_col: str, start_date, end_date, time_range)
         "in_baseline": in_range(time_col, start_date, end_date),
         "in_evaluation": in_range(time_col, range_start, range_end),
     }).where(F.col("in_baseline") | F.col("in_evaluation")))
-
-
-def filter_category_score(df: DataFrame, score_col: str, category_score: float | None) -> DataFrame:
-    """Keep rows whose score reaches the minimum; NULL scores never qualify."""
-    if category_score is None:
-        return df
-    return df.where(F.col(score_col) >= F.lit(float(category_score)))
-
-
-def select_codes(df: DataFrame, codes: Iterable[str]) -> list[str]:
-    """Backtick-quoted column names, for codes such as ``2402.0`` used as columns."""
-    return [f"`{c}`" for c in codes]

@@ -9,6 +9,7 @@ per-partition offsets computed from a table with one row per partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,13 +27,10 @@ def _ordered(df: DataFrame, order: Sequence[Column], partitions: int | None) ->
 
 
 def _offsets(s: DataFrame, value: Column) -> Column:
-    """Map column giving, per partition id, the total of ``value`` over all earlier partitions."""
-    totals = sorted((r["_pid"], r["t"]) for r in s.groupBy("_pid").agg(F.sum(value).alias("t")).collect())
-    acc, pairs = 0, []
-    for pid, t in totals:
-        pairs += [F.lit(pid), F.lit(acc)]
-        acc += t or 0
-    return F.element_at(F.create_map(*pairs), F.col("_pid")) if pairs else F.lit(0)
+    """The total of ``value`` over all partitions before a row's own, looked up by partition id."""
+    totals = {r["_pid"]: r["t"] for r in s.groupBy("_pid").agg(F.sum(value).alias("t")).collect()}
+    before = [*accumulate((totals.get(pid) or 0 for pid in range(max(totals, default=0))), initial=0)]
+    return F.get(F.lit(before), F.col("_pid"))
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank",

@@ -33,15 +33,6 @@ def aggregate_series(lines: DataFrame, grain: str = "hour", time_col: str = "rec
             .agg(F.sum(value_col).alias("value")))
 
 
-def bind_series(df: DataFrame, time_col: str, product_id_col: str, target_col: str,
-                tin_col: str = "tin") -> DataFrame:
-    """Map caller-named columns onto ``(tin, product, ts, value)``."""
-    for c in (tin_col, time_col, product_id_col, target_col):
-        if c not in df.columns:
-            raise ValueError(f"column {c!r} not in {df.columns}")
-    return df.select(F.col(tin_col).alias("tin"), F.col(product_id_col).alias("product"),
-                     F.col(time_col).alias("bucket"), F.col(target_col).alias("value"))
-
 
 def bucket_calendar(start_date, end_date, grain: str) -> Column:
     """Array of every bucket start from ``start_date`` 00:00 to the last bucket of ``end_date``."""
@@ -184,9 +175,3 @@ def entity_summary(scored: DataFrame) -> DataFrame:
             .agg(F.sum("actual").alias("actual_sum"), F.sum("expected").alias("expected_sum"),
                  F.count_if(F.coalesce(F.col("is_anomaly"), F.lit(False))).alias("n_anomalies"),
                  F.max(F.abs(F.col("z"))).alias("max_abs_z")))
-
-
-def days_between(start_date, end_date) -> int:
-    """Number of whole days in ``[start_date, end_date]``."""
-    s, e = (_dt.date.fromisoformat(str(d)) for d in (start_date, end_date))
-    return (e - s).days + 1

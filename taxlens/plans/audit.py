@@ -11,7 +11,7 @@ from taxlens.operators import audit as au
 from taxlens.operators.cleaning import attach_attribute, current_registry, distinct_lines, latest_reports, with_tin
 from taxlens.operators.features import combine_by_key
 from taxlens.operators.ranking import global_row_number, top_k_per_group
-from taxlens.operators.filters import year_bounds
+from taxlens.operators.filters import filter_period, year_bounds
 from taxlens.plans.features import invoices_normalised
 from taxlens.plans.sqlparts import CURRENT_REGISTRY_CTE, LATEST_REPORTS_CTE, tin_sql
 from taxlens.session import run_concurrently, run_dir
@@ -184,7 +184,7 @@ def run_audit(spark: SparkSession, data_dir: str, year: str = "2024", tins: Data
 
     def score_year() -> None:
         model = _load_or_fit(spark, model_path or f"{out}/model", feats, audits, str(year))
-        of_year = feats.where(F.col("TIME_FLAG") == str(year))
+        of_year = filter_period(feats, [year])
         have = of_year.join(requested, "tin", "left_semi")
         scored = (au.score_risk(model, have, keep=["tin"]) if model else have.select("tin", F.lit(PRIOR_RISK).alias("risk"))).checkpoint(eager=True)
         ranked = global_row_number(scored, [F.col("risk").desc(), F.col("tin")], "rank").withColumn("rank", F.col("rank").cast("int"))
@@ -199,7 +199,7 @@ def run_audit(spark: SparkSession, data_dir: str, year: str = "2024", tins: Data
         if known.isEmpty():
             return
         held = au.train_risk_model(known)
-        test = au.training_pairs(feats.where(F.col("TIME_FLAG") == prev), audits, year)
+        test = au.training_pairs(filter_period(feats, [prev]), audits, year)
         metrics = au.evaluate_scores(au.score_risk(held, test, keep=["tin", "is_fraud"]), "risk", "is_fraud")
         metrics.write.mode("overwrite").parquet(f"{out}/metrics")
 
@@ -240,8 +240,9 @@ def score_audit_requests(spark: SparkSession, data_dir: str, model_paths: dict[s
 
     One model per distinct requested year (a short list), trained on known
     outcomes strictly before that year, or loaded from ``model_paths[year]``.
-    Taxpayers without activity in the year get ``no_features``; in a year with
-    no known outcome before it, everyone else gets ``PRIOR_RISK``.
+    Taxpayers without activity in the year get ``no_features``. In a year with
+    no known outcome before it everyone else gets ``PRIOR_RISK`` and
+    ``no_model``, since that risk rests on nothing.
     """
     out = out or run_dir(spark, "audit_requests")
     t = Tables(spark, data_dir)
@@ -255,10 +256,11 @@ def score_audit_requests(spark: SparkSession, data_dir: str, model_paths: dict[s
     models = dict(zip(fit_years, run_concurrently(spark, [
         (lambda y=y: _load_or_fit(spark, (model_paths or {}).get(y, f"{out}/model_{y}"), feats, audits, y))
         for y in fit_years])))
+    first_known = audits.where("is_fraud IS NOT NULL").agg(F.min("time_flag")).first()[0]
     parts = []
     for y in years:
         wanted = req.where(F.col("time_flag") == y)
-        have = feats.where(F.col("TIME_FLAG") == y).join(wanted.select("tin").distinct(), "tin", "left_semi")
+        have = filter_period(feats, [y]).join(wanted.select("tin").distinct(), "tin", "left_semi")
         if y not in models:
             # No known outcome precedes the year: there is nothing to learn from.
             scored = have.select("tin", F.lit(PRIOR_RISK).alias("risk"))
@@ -276,4 +278,6 @@ def score_audit_requests(spark: SparkSession, data_dir: str, model_paths: dict[s
                                                           F.lit(None).cast("boolean").alias("_has"))
     allp = allp.unionByName(nulls)
     return allp.select("request_id", "tin", "time_flag", "risk",
-                       F.when(~F.coalesce("_has", F.lit(False)), "no_features").otherwise("scored").alias("status"))
+                       F.when(~F.coalesce("_has", F.lit(False)), "no_features")
+                       .when(~F.col("time_flag").isin(list(models)) & ~F.coalesce(F.lit(first_known) < F.col("time_flag"), F.lit(False)), "no_model")
+                       .otherwise("scored").alias("status"))

@@ -28,16 +28,24 @@ def known_reports(cases: DataFrame, reports: DataFrame) -> DataFrame:
 def known_receipts(cases: DataFrame, lines: DataFrame) -> DataFrame:
     """Per case: amount of the year's receipt lines that had arrived by then.
 
-    Lines are summed by day of arrival before they meet the cases, so a
-    taxpayer with very many lines brings a few hundred rows to the join.
+    Only lines of the cases' taxpayers are looked at. They are summed by day
+    of arrival before they meet the cases, so a taxpayer with very many lines
+    brings a few hundred rows to the join.
     """
-    daily = (with_tin(distinct_lines(lines.where("amount IS NOT NULL"), ["tin", "receipt_time", "received_at", "amount"]))
+    theirs = with_tin(lines.where("amount IS NOT NULL")).join(cases.select("tin").distinct(), "tin", "left_semi")
+    daily = (distinct_lines(theirs, ["tin", "receipt_time", "received_at", "amount"])
              .groupBy("tin", year_flag("receipt_time").alias("time_flag"), F.to_date("received_at").alias("day"))
              .agg(F.sum("amount").alias("amount")))
     return (daily.join(cases, ["tin", "time_flag"]).where("day < opened_on")
             .groupBy(*CASE).agg(F.sum("amount").cast("decimal(24,2)").alias("receipts_amount")))
 
 
+def known_purchases(cases: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per case: the year's purchase invoices issued by then, and the share of cancelled ones."""
+    return (with_tin(invoices, "buyer_tin").withColumn("time_flag", year_flag("invoice_date")).join(cases, ["tin", "time_flag"]).where("issued_at < opened_on")
+            .groupBy(*CASE).agg(F.count("*").alias("n_invoices"), F.avg((F.col("status") == "cancelled").cast("int")).alias("cancelled_share")))
+
+
 def known_registration(cases: DataFrame, registry: DataFrame) -> DataFrame:
     """Per case: sector and region of the registry version in force and recorded by then."""
     rows = with_tin(registry).select("tin", "valid_from", "recorded_at", capitalise("sector").alias("sector"), "region_code")

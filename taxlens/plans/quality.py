@@ -43,6 +43,8 @@ SELECT raw_tin, {tin_sql('raw_tin')} AS tin, count(*) AS n_rows FROM v WHERE raw
 def normalize_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw product-code spelling, its canonical text and whether the catalogue lists it.
 
+    Codes are compared as numbers: the catalogue may write ``0702.0`` for ``702.0``.
+
     The catalogue is a short list; the planner broadcasts it when its
     measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
     shuffles both sides otherwise, so a larger catalogue still joins.
@@ -51,7 +53,7 @@ def normalize_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = (t.receipt_lines.where(F.col("adg_code").isNotNull())
            .groupBy(F.col("adg_code").alias("raw_code")).agg(F.count("*").alias("n_rows"))
            .withColumn("adg_code", normalize_product_code("raw_code")))
-    cat = t.product_codes.select("adg_code", F.lit(True).alias("listed")).distinct()
+    cat = t.product_codes.select(normalize_product_code("adg_code").alias("adg_code"), F.lit(True).alias("listed")).distinct()
     return (raw.join(cat, "adg_code", "left")
             .select("raw_code", "adg_code", F.coalesce(F.col("listed"), F.lit(False)).alias("in_catalog"), "n_rows"))
 
@@ -59,7 +61,7 @@ def normalize_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 NORMALIZE_PRODUCT_CODES_SQL = f"""
 WITH r AS (SELECT adg_code AS raw_code, {code_sql('adg_code')} AS code, count(*) AS n_rows
            FROM receipt_lines WHERE adg_code IS NOT NULL GROUP BY ALL)
-SELECT raw_code, code AS adg_code, code IS NOT NULL AND code IN (SELECT adg_code FROM product_codes) AS in_catalog, n_rows
+SELECT raw_code, code AS adg_code, code IS NOT NULL AND code IN (SELECT {code_sql('adg_code')} FROM product_codes) AS in_catalog, n_rows
 FROM r
 """
 

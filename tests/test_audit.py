@@ -87,8 +87,9 @@ def test_scored_year_outcomes_do_not_leak(spark, sf001, tmp_path):
 def test_score_audit_requests_shapes(spark, sf001, tmp_path):
     df = audit.score_audit_requests(spark, sf001, out=str(tmp_path / "s"))
     rows = df.collect()
-    assert rows and all((r["status"], r["risk"] is None) in (("scored", False), ("no_features", True)) for r in rows)
-    assert all((r["risk"] is None) == (r["status"] != "scored") for r in rows)
-    assert all(0.0 <= r["risk"] <= 1.0 for r in rows if r["status"] == "scored")
+    assert rows and all((r["status"], r["risk"] is None) in (("scored", False), ("no_model", False), ("no_features", True)) for r in rows)
+    # The first audited year has no outcome before it to learn from.
+    assert {r["time_flag"] for r in rows if r["status"] == "no_model"} == {"2022"} and all(r["status"] != "scored" for r in rows if r["time_flag"] == "2022")
+    assert all(0.0 <= r["risk"] <= 1.0 for r in rows if r["risk"] is not None)
     assert any(r["status"] == "scored" for r in rows)
     assert len({(r["request_id"], r["tin"]) for r in rows}) == len(rows)

@@ -1,5 +1,8 @@
 """Feature jobs compared with their reference SQL, plus the small cases of their definitions."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +61,11 @@ def test_select_feature_groups_quotes_dotted_codes(spark, sf001):
     df = features.select_feature_groups(spark, sf001, {"employee_columns": False})
     assert "2402.0" in df.columns and "AVG_N_EMPLOYEES" not in df.columns
     assert df.where(F.col("`2402.0`") > 0).count() > 0
+
+
+def test_product_shares_are_zero_without_receipts(spark):
+    shares = spark.createDataFrame([("00000001", "2023", 0.25)], ["tin", "TIME_FLAG", "56.1"])
+    reports = spark.createDataFrame([(t, dt.date(2023, 1, 1), Decimal("10.00"), Decimal("4.00"), 2) for t in ("00000001", "00000002")],
+                                    "tin string, period_month date, revenue decimal(18,2), cost decimal(18,2), n_employees long")
+    table = feat.build_features(reports, None, None, None, product_shares=shares)
+    assert {r["tin"]: r["56.1"] for r in table.collect()} == {"00000001": 0.25, "00000002": 0.0}
