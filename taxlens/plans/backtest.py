@@ -12,7 +12,7 @@ from taxlens.plans.cases import CASE, known_purchases, known_receipts, known_reg
 from taxlens.sources.tables import Tables
 
 # The models to choose from: how many trees each has.
-TREES = (0, 1, 2, 4, 8)
+TREES = (1, 2, 4, 8)
 
 
 def _size(value: str) -> Column:
