@@ -38,7 +38,7 @@ def latest_reports_stream(spark: SparkSession, source_dir: str, table_dir: str,
     use_rocksdb_state(spark)
     reader = spark.readStream.schema(TAX_REPORTS)
     src = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source_dir)
-    q = (latest_by_key(src).writeStream.outputMode("update").foreachBatch(change_writer(table_dir))
+    q = (latest_by_key(src).writeStream.outputMode("update").foreachBatch(change_writer(table_dir, KEY, LATEST_SCHEMA))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
     return read_latest_rows(spark, table_dir, KEY, LATEST_SCHEMA)

@@ -4,10 +4,12 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxlens.sources.tables import RECEIPT_LINES, TAX_REPORTS
 from taxlens.streaming import reports as sr
 from taxlens.streaming import sales as ss
+from taxlens.streaming.changelog import change_writer, read_latest_rows, table_parts
 
 
 def _line(rid, no, tin, t, q, a, recv=None):
@@ -89,3 +91,16 @@ def test_hourly_totals_compared(spark):
     one = spark.createDataFrame([("1", "A", h, Decimal(1), None, 1), ("2", "A", h, Decimal(1), None, 1)], ss.HOURLY_SCHEMA)
     two = spark.createDataFrame([("1", "A", h, Decimal(1), None, 1), ("2", "A", h, Decimal(2), None, 1), ("3", "A", h, None, None, 1)], ss.HOURLY_SCHEMA)
     assert {r.tin: r.same for r in ss.compare_hourly_totals(one, two).collect()} == {"1": True, "2": False, "3": False}
+
+
+def test_old_changes_are_merged(spark, tmp_path):
+    table, schema = str(tmp_path / "table"), T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    write, want = change_writer(table, ["k"], schema, merge_every=3), {}
+    for n in range(14):
+        rows = [(n % 5, n), (100 + n, n)] if n != 7 else []
+        for _ in range(1 + (n in (5, 8))):
+            # Some batches are written again, as after a failure.
+            write(spark.createDataFrame(rows, schema).coalesce(1), n)
+        want.update(rows)
+        assert {r.k: r.v for r in read_latest_rows(spark, table, ["k"], schema).collect()} == want
+        assert len(table_parts(spark, table)) <= 3
