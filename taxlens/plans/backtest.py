@@ -20,8 +20,9 @@ def _size(value: str) -> Column:
     return F.floor(F.log2(1 + F.greatest(F.col(value).cast("double"), F.lit(0.0))))
 
 
-def _tenths(value: Column) -> Column:
-    return F.greatest(F.least(F.floor(value * 10), F.lit(10)), F.lit(-10))
+def _steps(value: Column) -> Column:
+    """The whole part of a number, no further than 10 from zero."""
+    return F.greatest(F.least(F.floor(value), F.lit(10)), F.lit(-10))
 
 
 def known_inputs(cases: DataFrame, t: Tables) -> DataFrame:
@@ -30,9 +31,11 @@ def known_inputs(cases: DataFrame, t: Tables) -> DataFrame:
     for part in (known_reports(cases, t.tax_reports), known_receipts(cases, t.receipt_lines), known_purchases(cases, t.purchase_invoices),
                  known_registration(cases, t.taxpayer_registry)):
         known = known.join(part, CASE, "left")
-    revenue = F.col("A41").cast("double")
-    inputs = [_size("A41"), _tenths(F.try_divide(revenue - F.col("cost").cast("double"), revenue)), _tenths(F.try_divide(F.col("receipts_amount").cast("double"), revenue)),
-              _size("receipts_amount"), F.col("n_months"), _size("n_invoices"), _tenths(F.col("cancelled_share")), F.col("sector"), F.col("region_code")]
+    revenue, sales = F.col("A41").cast("double"), F.col("receipts_amount").cast("double")
+    # Sales well above the reported revenue are what audits look for, so their ratio is followed beyond 1.
+    ratio = F.when((sales > 0) & (revenue > 0), F.log2(sales / revenue))
+    inputs = [_size("A41"), _steps(10 * F.try_divide(revenue - F.col("cost").cast("double"), revenue)), _steps(2 * ratio),
+              _size("receipts_amount"), F.col("n_months"), _size("n_invoices"), _steps(10 * F.col("cancelled_share")), F.col("sector"), F.col("region_code")]
     return known.select(*CASE, F.array(*[F.coalesce(x.cast("string"), F.lit("unknown")) for x in inputs]).alias("bins"))
 
 
