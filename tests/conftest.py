@@ -16,6 +16,10 @@ from taxlens.session import build_session
 from taxlens.sources.tables import SCHEMAS, table_path
 
 
+# Tasks import the library too, wherever the tests were started.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")]))
+
+
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
     return os.environ["TEST_DATA_DIR"]
@@ -26,7 +30,6 @@ def spark():
     s = build_session("local[4]", shuffle_partitions=8, app_name="taxlens-tests")
     if not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="taxlens-ckpt-"))
-        s.conf.set("spark.checkpoint.dir", s.sparkContext.getCheckpointDir())
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
