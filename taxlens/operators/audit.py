@@ -116,6 +116,36 @@ def score_risk(model: PipelineModel, features: DataFrame, keep: Sequence[str] =
     return model.transform(data).select(*keep, vector_to_array("probability")[1].alias("risk"))
 
 
+def explain_risk(model: PipelineModel, features: DataFrame, keep: Sequence[str] = ("tin",)) -> DataFrame:
+    """How each feature moves each row's risk: ``keep`` columns, feature, contribution, rank, base and risk.
+
+    The log-odds of the risk are ``base`` plus the contributions. A
+    contribution is 0 where a feature is at its training mean. ``rank`` is 1
+    for the largest contribution in either direction, ties by name.
+    """
+    (_, base), *slots = coefficients(model)
+    of_feature: dict[str, list[int]] = {}
+    for at, (name, _) in enumerate(slots):
+        of_feature.setdefault(name.partition("=")[0], []).append(at)
+    part = F.zip_with(vector_to_array("features"), F.lit([c for _, c in slots]), lambda x, c: x * c)
+
+    def total(places: list[int]):
+        return F.aggregate(F.slice(part, places[0] + 1, len(places)), F.lit(0.0), lambda a, x: a + x)
+
+    parts = F.array(*[F.struct(F.lit(name).alias("feature"), total(places).alias("contribution")) for name, places in of_feature.items()])
+    by_size = F.transform(F.array_sort(F.transform(parts, lambda p: F.struct(-F.abs(p["contribution"]), p["feature"], p["contribution"]))),
+                          lambda p: F.struct(p["feature"].alias("feature"), p["contribution"].alias("contribution")))
+    scored = model.transform(features).select(*keep, vector_to_array("probability")[1].alias("risk"), by_size.alias("parts"))
+    return (scored.select(*keep, "risk", F.posexplode("parts"))
+            .select(*keep, "col.feature", "col.contribution", (F.col("pos") + 1).alias("rank"), F.lit(base).alias("base"), "risk"))
+
+
+def within_training(features: DataFrame, training: DataFrame, numeric: Sequence[str] = NUMERIC) -> DataFrame:
+    """``features`` with each numeric column kept to the range it has in ``training``; NULLs stay."""
+    ends = training.agg(*[f(_q(c)).alias(f"{c}_{i}") for c in numeric for i, f in enumerate((F.min, F.max))]).first()
+    return features.withColumns({c: F.when(_q(c).isNotNull(), F.greatest(F.least(_q(c), F.lit(ends[f"{c}_1"])), F.lit(ends[f"{c}_0"]))) for c in numeric})
+
+
 def evaluate_scores(scored: DataFrame, score: str = "score", label: str = "label",
                     threshold: float = 0.5) -> DataFrame:
     """Confusion counts, precision, recall and ROC AUC of a score against 0/1 labels.
