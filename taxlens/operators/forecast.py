@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 YEAR = 12
 # How far each month's surprise moves the level, the trend and the month's season.
-LEVEL, TREND, SEASON = 0.1, 0.01, 0.1
+LEVEL, TREND, SEASON = 0.05, 0.005, 0.1
 
 
 def _ratio(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -40,8 +40,8 @@ def smoothed_forecast(x: np.ndarray, horizon: int = YEAR) -> np.ndarray:
     change = np.where(both, second - first, 0)
     mean = _ratio(change.sum(1), pairs)
     noise = _ratio((np.where(both, change - mean[:, None], 0) ** 2).sum(1), pairs * np.maximum(pairs - 1, 1))
-    # A change within its own noise hardly counts, nor does one that few months show.
-    trend = mean / YEAR * _ratio(mean ** 2, mean ** 2 + noise) * pairs / YEAR
+    # A change within its own noise does not count, and one that few months show counts less.
+    trend = mean / YEAR * _ratio(np.maximum(mean ** 2 - 2 * noise, 0), mean ** 2) * pairs / YEAR
     rest = np.where(known, x - trend[:, None] * t, 0)
     level = _ratio(rest.sum(1), known.sum(1).astype(float))
     rest = np.where(known, rest - level[:, None], 0)

@@ -21,7 +21,7 @@ def plain_forecast(x: list[float]) -> list[float]:
     changes = [x[m + 12] - x[m] for m in both]
     mean = sum(changes) / len(changes) if changes else 0
     noise = sum((c - mean) ** 2 for c in changes) / (len(changes) * max(len(changes) - 1, 1)) if changes else 0
-    trend = mean / 12 * mean ** 2 / (mean ** 2 + noise) * len(both) / 12 if mean else 0
+    trend = mean / 12 * max(mean ** 2 - 2 * noise, 0) / mean ** 2 * len(both) / 12 if mean else 0
     level = sum(x[i] - trend * (i - 11.5) for i in known) / len(known)
     rest = {i: x[i] - trend * (i - 11.5) - level for i in known}
     power = sum(rest[m] ** 2 + rest[m + 12] ** 2 for m in both)
@@ -58,7 +58,7 @@ def test_lines_and_repeated_years_are_continued():
 def test_beats_the_mean_where_there_is_a_trend_and_hardly_loses_where_there_is_none():
     rng = np.random.default_rng(5)
     noise = rng.normal(0, 10, (500, 36))
-    for true, most in ((100 + 3 * T, 0.5), (100 + 40 * np.sin(T * np.pi / 6), 0.6), (np.full(36, 100.0), 1.15)):
+    for true, most in ((100 + 3 * T, 0.5), (100 + 40 * np.sin(T * np.pi / 6), 0.6), (np.full(36, 100.0), 1.1)):
         x = true + noise
         error, flat = (np.abs(x[:, 24:] - f).mean() for f in (smoothed_forecast(x[:, :24]), x[:, :24].mean(1, keepdims=True)))
         assert error < most * flat
