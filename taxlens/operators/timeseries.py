@@ -41,24 +41,32 @@ def bucket_calendar(start_date, end_date, grain: str) -> Column:
     return F.sequence(first, last, F.expr(_STEP[grain]))
 
 
+def _with_zeros(rows: DataFrame, keys: list[str], at: str, places: Column, values: list[str]) -> DataFrame:
+    """``rows``, with a row of zeros for each of the ``places`` (of column ``at``) that a series lacks.
+
+    ``rows`` has each series and place once. The zeros are added where the
+    rows of a series have come together, so they are neither shuffled nor
+    held in a hash table, however many there are.
+    """
+    held = rows.groupBy(*keys).agg(F.collect_list(F.struct(at, *values)).alias("held"))
+    return _exploded(held, keys, at, places, {v: F.lit(0).cast(rows.schema[v].dataType) for v in values})
+
+
+def _exploded(held: DataFrame, keys: list[str], at: str, places: Column, zeros: dict[str, Column]) -> DataFrame:
+    lacking = F.transform(F.array_except(places, F.col(f"held.{at}")), lambda x: F.struct(x.alias(at), *[z.alias(v) for v, z in zeros.items()]))
+    return held.select(*keys, F.explode(F.concat("held", lacking)).alias("_row")).select(*keys, "_row.*")
+
+
 def fill_gaps(series: DataFrame, start_date, end_date, grain: str = "day",
               keys: list[str] | None = None) -> DataFrame:
     """Add a zero row for every bucket of ``[start_date, end_date]`` in which a series had nothing.
 
-    Each distinct series key generates its own calendar with
-    ``explode(sequence(...))``; the zero rows are unioned with the sums and
-    added up in one aggregation, so there is no join and no cross product
-    with a calendar table. Totals per series are unchanged.
+    Totals per series are unchanged.
     """
     keys = keys or SERIES
     lo, hi = to_ts(start_date), day_after(end_date)
-    inside = series.where((F.col("bucket") >= lo) & (F.col("bucket") < hi))
-    zero = F.lit(0).cast(series.schema["value"].dataType)
-    grid = (inside.select(*keys).distinct()
-            .select(*keys, F.explode(bucket_calendar(start_date, end_date, grain)).alias("bucket"),
-                    zero.alias("value")))
-    return (inside.select(*keys, "bucket", "value").unionByName(grid)
-            .groupBy(*keys, "bucket").agg(F.sum("value").alias("value")))
+    inside = series.where((F.col("bucket") >= lo) & (F.col("bucket") < hi)).groupBy(*keys, "bucket").agg(F.sum("value").alias("value"))
+    return _with_zeros(inside, keys, "bucket", bucket_calendar(start_date, end_date, grain), ["value"])
 
 
 def slot_of(bucket: Column, slot: str) -> Column:
@@ -110,13 +118,7 @@ def seasonal_baseline(series: DataFrame, start_date, end_date, grain: str = "hou
     ns = slot_counts(start_date, end_date, grain, slot)
     slots = sorted(ns)
     n_col = F.element_at(F.create_map(*[x for k in slots for x in (F.lit(k), F.lit(ns[k]))]), F.col("slot"))
-    zero = F.lit(0).cast(sums.schema["s1"].dataType)
-    zero2 = F.lit(0).cast(sums.schema["s2"].dataType)
-    grid = (base.select(*keys).distinct()
-            .select(*keys, F.explode(F.array(*[F.lit(s) for s in slots])).alias("slot"),
-                    zero.alias("s1"), zero2.alias("s2")))
-    total = (sums.unionByName(grid).groupBy(*keys, "slot")
-             .agg(F.sum("s1").alias("s1"), F.sum("s2").alias("s2")))
+    total = _with_zeros(sums, keys, "slot", F.array(*map(F.lit, slots)), ["s1", "s2"])
     n = n_col.cast("long")
     s1, s2 = F.col("s1"), F.col("s2")
     numer = s2 * n - s1 * s1

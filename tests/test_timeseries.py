@@ -81,3 +81,11 @@ def test_slot_counts_cover_every_day():
     assert set(c) == set(range(24)) and all(v == 364 for v in c.values())
     w = ts.slot_counts("2023-01-01", "2023-12-30", "day", "weekday")
     assert sum(w.values()) == 364 and all(v == 52 for v in w.values())
+
+
+def test_empty_buckets_are_filled_in_after_the_last_shuffle_and_aggregation(spark):
+    days = ("2023-01-01", "2023-01-31")
+    series = _series(spark, [("1", "A", dt.datetime(2023, 1, 1), Decimal(8))])
+    for filled in (ts.seasonal_baseline(series, *days), ts.fill_gaps(series, *days)):
+        steps = filled._jdf.queryExecution().optimizedPlan().toString()
+        assert "Generate explode" in steps and "Aggregate" not in steps[:steps.index("Generate explode")]
