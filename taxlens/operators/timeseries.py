@@ -143,20 +143,22 @@ def score_anomalies(series: DataFrame, baseline: DataFrame, range_start, range_e
     """
     keys = keys or SERIES
     lo, hi = to_ts(range_start), day_after(range_end)
-    window = series.where((F.col("bucket") >= lo) & (F.col("bucket") < hi)).select(*keys, "bucket", "value")
-    if series_keys is None:
-        series_keys = window.select(*keys).unionByName(baseline.select(*keys)).distinct()
-    else:
-        window = window.join(series_keys.select(*keys), keys, "left_semi")
-    zero = F.lit(0).cast(series.schema["value"].dataType)
-    grid = series_keys.select(*keys, F.explode(bucket_calendar(range_start, range_end, grain)).alias("bucket"),
-                              zero.alias("value"))
-    actual = (window.unionByName(grid).groupBy(*keys, "bucket").agg(F.sum("value").alias("actual"))
-              .withColumn("slot", slot_of(F.col("bucket"), slot).cast("int")))
-    b = baseline.select(*keys, "slot", "mean", "std")
-    scored = actual.join(b, [*keys, "slot"], "left").withColumns({
-        "expected": F.coalesce(F.col("mean"), F.lit(0.0)),
-        "std": F.coalesce(F.col("std"), F.lit(0.0)),
+    window = (series.where((F.col("bucket") >= lo) & (F.col("bucket") < hi))
+              .groupBy(*keys, "bucket").agg(F.sum("value").alias("actual")))
+    # Window, baseline and key of a series meet in one row before its empty buckets are filled in.
+    chosen = F.lit(series_keys is None).alias("chosen")
+    parts = (window.select(*keys, F.struct("bucket", "actual").alias("held"), chosen)
+             .unionByName(baseline.select(*keys, F.struct("slot", F.struct("mean", "std").alias("stats")).alias("base"), chosen), allowMissingColumns=True))
+    if series_keys is not None:
+        parts = parts.unionByName(series_keys.select(*keys, F.lit(True).alias("chosen")), allowMissingColumns=True)
+    found = (parts.groupBy(*keys).agg(F.collect_list("held").alias("held"), F.map_from_entries(F.collect_list("base")).alias("base"), F.bool_or("chosen").alias("chosen"))
+             .where("chosen"))
+    zero = F.lit(0).cast(window.schema["actual"].dataType)
+    actual = _exploded(found, [*keys, "base"], "bucket", bucket_calendar(range_start, range_end, grain), {"actual": zero})
+    stats = F.element_at("base", slot_of(F.col("bucket"), slot).cast("int"))
+    scored = actual.withColumns({
+        "expected": F.coalesce(stats["mean"], F.lit(0.0)),
+        "std": F.coalesce(stats["std"], F.lit(0.0)),
     })
     z = F.when(F.col("std") > 0, (F.col("actual").cast("double") - F.col("expected")) / F.col("std"))
     return (scored.withColumn("z", z)

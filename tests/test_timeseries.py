@@ -86,6 +86,7 @@ def test_slot_counts_cover_every_day():
 def test_empty_buckets_are_filled_in_after_the_last_shuffle_and_aggregation(spark):
     days = ("2023-01-01", "2023-01-31")
     series = _series(spark, [("1", "A", dt.datetime(2023, 1, 1), Decimal(8))])
-    for filled in (ts.seasonal_baseline(series, *days), ts.fill_gaps(series, *days)):
+    base = ts.seasonal_baseline(series, *days)
+    for filled in (base, ts.fill_gaps(series, *days), ts.score_anomalies(series, base, *days)):
         steps = filled._jdf.queryExecution().optimizedPlan().toString()
         assert "Generate explode" in steps and "Aggregate" not in steps[:steps.index("Generate explode")]
