@@ -90,3 +90,9 @@ def test_empty_buckets_are_filled_in_after_the_last_shuffle_and_aggregation(spar
     for filled in (base, ts.fill_gaps(series, *days), ts.score_anomalies(series, base, *days)):
         steps = filled._jdf.queryExecution().optimizedPlan().toString()
         assert "Generate explode" in steps and "Aggregate" not in steps[:steps.index("Generate explode")]
+
+
+def test_entity_summary_adds_up_each_day_where_it_is_made(spark, sf001):
+    steps = plans.entity_summary(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # The totals per taxpayer are the only aggregation of the filled window.
+    assert steps[:steps.index("Generate explode")].count("Aggregate") == 1
