@@ -96,3 +96,8 @@ def test_entity_summary_adds_up_each_day_where_it_is_made(spark, sf001):
     steps = plans.entity_summary(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     # The totals per taxpayer are the only aggregation of the filled window.
     assert steps[:steps.index("Generate explode")].count("Aggregate") == 1
+
+
+def test_scores_kept_for_the_charts_are_written_as_they_are_made(spark, sf001):
+    steps = plans.daily_scores(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in steps[:steps.index("Generate explode")] and "Join" not in steps[:steps.index("Generate explode")]
