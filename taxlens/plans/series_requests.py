@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from taxlens.functions import normalize_product_code
 from taxlens.operators.cleaning import distinct_lines, with_tin
-from taxlens.operators.requests import DAY_GROUPS
 from taxlens.plans.sqlparts import LINES_CTE, code_sql, tin_sql
 from taxlens.session import run_dir
 from taxlens.sources.requests import clean_tins, is_json_object, json_keys, parse_requests
@@ -16,6 +15,9 @@ from taxlens.sources.tables import Tables
 CASE = ["request_id", "tin"]
 WINDOWS = ["start_date", "end_date", "range_start", "range_end"]
 
+# Join keys over which the days of one taxpayer and code are dealt.
+DAY_GROUPS = 16
+
 
 def series_cases(requests: DataFrame) -> DataFrame:
     """One row per complete time-series request and taxpayer it names, with the request's parameters."""
