@@ -9,13 +9,14 @@ the weighted Jaccard similarity of the whole texts decides. Each band is also
 drawn by the numbers of occurrences alone and with equal weights, as texts may
 be alike by these where the part they share is common in the corpus.
 
-Only distinct texts take part. Within a band each text meets two hubs of its
-bucket and not every other member, so the work grows with the number of
-texts however large a group is. One hub is the most central member, whose
-draws agree with most other texts: in a group of edited copies that is the
-text closest to the original, which is nearer to each copy than the copies
-are to each other. The classes are the connected components of the confirmed
-pairs.
+Only distinct texts take part. Within a band each text first meets two hubs of
+its bucket. One hub is the most central member, whose draws agree with most
+other texts: in a group of edited copies that is the text closest to the
+original, which is nearer to each copy than the copies are to each other. This
+links most of a large group with work that grows with the number of texts.
+Members of a bucket that are still unlinked then meet all others, many at once,
+so no pair that shares a bucket and is alike enough stays apart. The classes are
+the connected components of the confirmed pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ BANDS, ROWS = 12, 3
 FREQUENT = 1e-3
 LEAST_WEIGHT = 0.25
 SKETCH_BITS = 18
+# Members of a bucket that are compared with as many others at once.
+BLOCK = 200
 
 _rng = np.random.default_rng(20240229)
 _R = _rng.gamma(2, 1, 1 << 16)
@@ -136,19 +139,23 @@ def _band_keys(held) -> object:
     return run
 
 
+def _shingle_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes, ascending, and numbers of occurrences of each text's shingles."""
+    for part in chunks(texts):
+        hashes, counts, owners = shingles(part)
+        ends = np.searchsorted(owners, np.arange(len(part) + 1))
+        for first, last in zip(ends, ends[1:]):
+            yield hashes[first:last], counts[first:last]
+
+
 def _similarities(held) -> object:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = held.value
         for batch in batches:
             same = np.zeros(batch.num_rows)
-            for i in range(batch.num_rows):
-                sets = []
-                for name in ("text", "hub_text"):
-                    hashes, counts, _ = shingles(next(chunks(batch.column(name).slice(i, 1))))
-                    sets.append((hashes, _weighings(hashes, counts, frequent)))
-                (h, ours), (h2, theirs) = sets
+            for i, ((h, n), (h2, n2)) in enumerate(zip(_shingle_sets(batch.column("text")), _shingle_sets(batch.column("hub_text")))):
                 _, a, b = np.intersect1d(h, h2, assume_unique=True, return_indices=True)
-                for x, y in zip(ours, theirs):
+                for x, y in zip(_weighings(h, n, frequent), _weighings(h2, n2, frequent)):
                     both = np.minimum(x[a], y[b]).sum()
                     same[i] = max(same[i], both / max(x.sum() + y.sum() - both, 1e-12))
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("hub"), pa.array(same)], names=["node", "hub", "similarity"])
@@ -160,8 +167,74 @@ def text_key(text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
 
 
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every occurrence of a shingle: a hash of shingle and occurrence, the shingle's own hash, whether it is the first, and the text's place."""
+    parts = [(hashes, counts.astype(np.int64), owners + part.first) for part in chunks(texts) for hashes, counts, owners in [shingles(part)]]
+    hashes, counts, owners = (np.concatenate(x) for x in zip(*parts))
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    own = np.repeat(hashes, counts)
+    return mixed(own + nth.astype(np.uint64)), own, nth == 0, np.repeat(owners, counts)
+
+
+def _similarities_across(left: pa.Array, right: pa.Array, frequent: np.ndarray) -> np.ndarray:
+    """The similarity of each text of `left` with each of `right`, as a matrix.
+
+    What two texts share is a product of matrices that tell which text has
+    which occurrences, a slice of them at a time.
+    """
+    sides = [_occurrences(texts) for texts in (left, right)]
+    shared, a, _ = np.intersect1d(sides[0][0], sides[1][0], return_indices=True)
+    weights = [frequent[(sides[0][1][a] >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], np.ones(len(a)), sides[0][2][a].astype(float)]
+    both = np.zeros((3, len(left), len(right)))
+    for first in range(0, len(shared), 4096):
+        part, has = shared[first:first + 4096], []
+        for (found, _, _, owners), texts in zip(sides, (left, right)):
+            at = np.minimum(np.searchsorted(part, found), len(part) - 1)
+            inside = part[at] == found
+            has.append(np.zeros((len(texts), len(part))))
+            has[-1][owners[inside], at[inside]] = 1
+        for i, w in enumerate(weights):
+            both[i] += (has[0] * w[first:first + 4096]) @ has[1].T
+    sizes = [[np.bincount(owners, w, len(texts)) for w in (frequent[(own >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], np.ones(len(own)), new.astype(float))]
+             for (_, own, new, owners), texts in zip(sides, (left, right))]
+    return np.max([x / np.maximum(m[:, None] + n[None] - x, 1e-12) for x, m, n in zip(both, *sizes)], axis=0)
+
+
+def _similar_across(held, threshold: float) -> object:
+    """Pairs across two lists of texts (node, root, text) that differ in root and meet the threshold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                apart, others = (batch.column(name).slice(i, 1).flatten() for name in ("apart", "others"))
+                same = _similarities_across(apart.field("text"), others.field("text"), held.value)
+                a, b = np.nonzero((same >= threshold) & (apart.field("root").to_numpy()[:, None] != others.field("root").to_numpy()[None]))
+                yield pa.RecordBatch.from_arrays([apart.field("node").take(pa.array(a)), others.field("node").take(pa.array(b)), pa.array(same[a, b])], names=["a", "b", "similarity"])
+    return run
+
+
+def _unlinked_pairs(members: DataFrame, links: DataFrame, texts: DataFrame, held, threshold: float) -> DataFrame:
+    """Confirmed pairs (node, hub, similarity) that share a bucket but no component of `links`.
+
+    `members` (key, node) has the buckets without their hubs. All members
+    outside a bucket's largest component meet all others, in blocks of bounded
+    size, so a group that is linked already costs nothing.
+    """
+    roots = connected_components(links)
+    members = members.join(roots, "node", "left").withColumn("root", F.xxhash64(F.coalesce("root", "node"))).checkpoint()
+    parts = members.groupBy("key", "root").agg(F.count("*").alias("n"))
+    split = (parts.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("size"), F.count("*").alias("parts"))
+             .where("parts > 1").select("key", "main", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+    still = members.join(split, "key").withColumn("block", F.pmod(F.hash("node"), "blocks")).join(texts, "node")
+    held_texts = F.collect_list(F.struct("node", "root", "text"))
+    apart = still.where("root != main").groupBy("key", "block").agg(held_texts.alias("apart"))
+    others = still.groupBy("key", F.col("block").alias("other_block")).agg(held_texts.alias("others"))
+    return (apart.join(others, "key").select("apart", "others")
+            .mapInArrow(_similar_across(held, threshold), "a binary, b binary, similarity double")
+            .groupBy(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("hub")).agg(F.max("similarity").alias("similarity")))
+
+
 def similar_texts(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """Confirmed pairs (node, hub, similarity) of different texts of `docs`.
+    """Confirmed pairs (node, hub, similarity) of different texts of `docs`, enough to connect all texts that similar ones link.
 
     The similarity is the weighted Jaccard similarity, with the shingles'
     document frequencies, with the numbers of occurrences alone or with
@@ -177,16 +250,18 @@ def similar_texts(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     keys = keys.join(sizes, "key").checkpoint()
     central = keys.groupBy("node").agg(F.sum("size").alias("central"))
-    hubs = (keys.join(central, "node").groupBy("key").agg(F.max(F.struct("central", "node"))["node"].alias("hub"), F.min("node").alias("low"))
-            .select("key", F.explode(F.array("hub", "low")).alias("hub")))
-    pairs = (keys.join(hubs, "key").where("node != hub")
+    hubs = keys.join(central, "node").groupBy("key").agg(F.max(F.struct("central", "node"))["node"].alias("hub"), F.min("node").alias("low"))
+    members = keys.join(hubs, "key").select("key", "node", "hub", "low").checkpoint()
+    pairs = (members.select("node", F.explode(F.array("hub", "low")).alias("hub")).where("node != hub")
              .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct()).checkpoint()
     needed = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    texts = texts.join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
-    return (pairs.join(texts, "node").join(texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
-            .select("node", "hub", "text", "hub_text")
-            .mapInArrow(_similarities(held), "node binary, hub binary, similarity double")
-            .where(F.col("similarity") >= threshold))
+    own = texts.join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
+    links = (pairs.join(own, "node").join(own.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
+             .select("node", "hub", "text", "hub_text")
+             .mapInArrow(_similarities(held), "node binary, hub binary, similarity double")
+             .where(F.col("similarity") >= threshold)).checkpoint()
+    rest = members.where("node != hub AND node != low").select("key", "node")
+    return links.unionByName(_unlinked_pairs(rest, links.select("node", "hub"), own, held, threshold))
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
