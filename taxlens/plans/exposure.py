@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens.operators.cleaning import with_tin
+from taxlens.session import run_dir
 from taxlens.sources.tables import Tables
 
 DAMPING = 0.85
@@ -28,6 +30,23 @@ def trading_links(invoices: DataFrame, before: dt.date) -> DataFrame:
                                           F.struct(F.col("b").alias("tin"), F.col("a").alias("partner"), "n"))).alias("link")).select("link.*")
 
 
+def deal_by_partner(links: DataFrame) -> str:
+    """Write `links` once as a table in buckets by partner, where joins on the partner leave them in place, and return its name."""
+    spark = links.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"trading_links_{uuid.uuid4().hex}"
+    (links.repartition(n, "partner").write.bucketBy(n, "partner").format("parquet")
+     .option("path", run_dir(spark, "trading_links")).saveAsTable(name))
+    return name
+
+
+def handed_on(links: DataFrame, state: DataFrame) -> DataFrame:
+    """(tin, received): what each taxpayer receives from its partners in one step."""
+    given = state.where("now != 0").select(F.col("tin").alias("partner"), (F.col("now") / F.col("n_invoices")).alias("share"))
+    # A hash table of the few shares spares sorting the many links.
+    return links.join(given.hint("shuffle_hash"), "partner").groupBy("tin").agg(F.sum(F.col("share") * F.col("n")).alias("received"))
+
+
 def spread_from_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank over `links` (tin, partner, n), started again and again at the `seeds` (tin).
 
@@ -36,10 +55,13 @@ def spread_from_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     it shares with each partner. As links run both ways, Chebyshev's weighting
     of the last two steps is safe and needs a third of the steps that plain
     repetition takes. Each step joins one number a taxpayer with the links and
-    is written to the shared checkpoint folder, so the plan stays short and a
-    lost executor repeats one step.
+    is written below the shared folder and read back, so the plan stays short
+    and a lost executor repeats one step. The links themselves are shuffled
+    once, not in each step.
     """
-    links = links.checkpoint()
+    spark, steps = links.sparkSession, run_dir(links.sparkSession, "exposure_steps")
+    table = deal_by_partner(links)
+    links = spark.table(table)
     nodes = (links.groupBy("tin").agg(F.count("*").alias("n_partners"), F.sum("n").alias("n_invoices"))
              .join(seeds.select("tin", F.lit(True).alias("seed")).distinct(), "tin", "left")
              .withColumn("is_seed", F.coalesce("seed", F.lit(False))).drop("seed").checkpoint())
@@ -48,16 +70,17 @@ def spread_from_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     state = nodes.withColumns({"now": F.lit(0.0), "before": F.lit(0.0)})
     weight, step, change = 1.0, 0, float(n_seeds > 0)
     while change > TOLERANCE:
-        given = state.where("now != 0").select(F.col("tin").alias("partner"), (F.col("now") / F.col("n_invoices")).alias("share"))
-        received = links.join(given, "partner").groupBy("tin").agg(F.sum(F.col("share") * F.col("n")).alias("received"))
         following = start + DAMPING * F.coalesce("received", F.lit(0.0))
-        state = (state.join(received, "tin", "left")
-                 .select(*nodes.columns, (weight * (following - F.col("before")) + F.col("before")).alias("next"), "now")
-                 .withColumnsRenamed({"now": "before", "next": "now"}).checkpoint())
+        result = (state.join(handed_on(links, state), "tin", "left")
+                  .select(*nodes.columns, (weight * (following - F.col("before")) + F.col("before")).alias("next"), "now")
+                  .withColumnsRenamed({"now": "before", "next": "now"}))
         step += 1
+        result.write.parquet(f"{steps}/{step}")
+        state = spark.read.schema(result.schema).parquet(f"{steps}/{step}")
         weight = 1 / (1 - DAMPING ** 2 * weight / (2 if step == 1 else 4))
         if step % STEPS_BETWEEN_CHECKS == 0:
             change = state.agg(F.sum(F.abs(F.col("now") - F.col("before")))).first()[0]
+    spark.sql(f"DROP TABLE {table}")
     return state.select("tin", "is_seed", "n_partners", "n_invoices", F.col("now").alias("exposure"))
 
 

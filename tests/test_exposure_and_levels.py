@@ -37,6 +37,15 @@ def test_two_partners_share_exposure_and_later_invoices_change_nothing(spark):
     assert {r.exposure for r in nobody.collect()} == {0.0} and exposure.spread_from_seeds(links.limit(0), nobody.select("tin")).count() == 0
 
 
+def test_a_step_shuffles_shares_and_sums_but_no_links(spark):
+    links = spark.createDataFrame([("00000007", "00000008", 2), ("00000008", "00000007", 2)], "tin string, partner string, n long")
+    state = spark.createDataFrame([("00000007", 2, 0.5)], "tin string, n_invoices long, now double")
+    received = exposure.handed_on(spark.table(exposure.deal_by_partner(links)), state)
+    steps = received._jdf.queryExecution().executedPlan().toString()
+    assert steps.count("Exchange hashpartitioning(partner") == 1 and steps.count("Exchange hashpartitioning(tin") == 1 and "Sort" not in steps
+    assert [tuple(r) for r in received.collect()] == [("00000008", 0.5)]
+
+
 def best_cuts(x: np.ndarray) -> list[int]:
     n = len(x)
     p = 3 * (np.diff(x) ** 2).mean() / 2 * np.log(n)
