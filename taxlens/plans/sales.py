@@ -480,11 +480,14 @@ def payment_mix(spark: SparkSession, data_dir: str, year: str | None = None) ->
     # Sum per receipt first, then per taxpayer-year: the receipt count is a
     # plain row count of the first level, so no distinct-count expansion is
     # needed, and the first shuffle (keyed by receipt) spreads a very large
-    # seller over many tasks.
+    # seller over many tasks. A receipt's sums are whole hundredths, which
+    # take less memory than wide decimals; there is room for 92,000 lines of
+    # the largest amount.
     per_receipt = (lines.groupBy("tin", year_flag("receipt_time").alias("TIME_FLAG"), "receipt_id")
-                   .agg(*[F.sum(F.when(c, a)).alias(n) for n, c in zip(names, conds)]))
+                   .agg(*[F.sum(F.when(c, (a * 100).cast("long"))).alias(n) for n, c in zip(names, conds)]))
+    hundredth = F.lit(Decimal("0.01"))
     per = (per_receipt.groupBy("tin", "TIME_FLAG")
-           .agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(24,2)").alias(f"{n}_amount") for n in names],
+           .agg(*[(F.coalesce(F.sum(F.col(n).cast("decimal(20,0)")), F.lit(0)) * hundredth).cast("decimal(24,2)").alias(f"{n}_amount") for n in names],
                 F.count("*").alias("n_receipts")))
     total = sum((F.col(f"{n}_amount") for n in names[1:]), F.col(f"{names[0]}_amount")).cast("decimal(24,2)")
     return per.select("tin", "TIME_FLAG", *[f"{n}_amount" for n in names], total.alias("total_amount"),

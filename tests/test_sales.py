@@ -104,3 +104,9 @@ def test_payment_mix_small_table(spark, tmp_path):
     b = got["00000002"]
     assert (b["voucher_amount"], b["mixed_amount"], b["total_amount"]) == (4, -4, 0)
     assert b["cash_share"] is None
+
+
+def test_payment_mix_keeps_narrow_sums_for_each_receipt(spark, sf001):
+    steps = sales.payment_mix(spark, sf001)._jdf.queryExecution().optimizedPlan()
+    sums = [line for line in steps.toString().splitlines() if "Aggregate [" in line and "sum(CASE WHEN" in line]
+    assert len(sums) == 1 and sums[0].count("as bigint)") == sums[0].count("sum(CASE WHEN") == 5
