@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxlens.functions import normalize_tin
+from taxlens.functions import normalize_product_code, normalize_tin
 from taxlens.plans import ingest
 from taxlens.sources.snapshots import read_latest
 from taxlens.sources.tables import RECEIPT_LINES, Tables
@@ -69,3 +69,11 @@ def test_a_months_batch_writes_that_month_only(spark, sf0001, tmp_path):
     assert {r.period_month for r in after.where("revision = 9").collect()} == {dt.date(2023, 5, 1)}
     for table in ("history", "latest"):
         assert [p.name for p in (tmp_path / "t" / table / "v=1").glob("*=*")] == ["period_month=2023-05-01"]
+
+
+def test_numbers_and_codes_take_one_pattern_each(spark):
+    texts = spark.createDataFrame([(" 2710",), ("056.100 ",), ("-.50",), ("+7.",), ("-0.0",), ("27 10",), ("1.2.3",), ("",), (None,)], "t string")
+    clean = texts.select(normalize_product_code("t").alias("code"), normalize_tin("t").alias("tin"))
+    assert [r["code"] for r in clean.collect()] == ["2710.0", "56.1", "-0.5", "7.0", "0.0", None, None, None, None]
+    steps = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in steps and steps.count("RLIKE") == 2
