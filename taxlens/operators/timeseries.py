@@ -16,6 +16,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxlens.functions import day_after, time_bucket, to_ts
 
@@ -120,13 +121,15 @@ def seasonal_baseline(series: DataFrame, start_date, end_date, grain: str = "hou
     n_col = F.element_at(F.create_map(*[x for k in slots for x in (F.lit(k), F.lit(ns[k]))]), F.col("slot"))
     total = _with_zeros(sums, keys, "slot", F.array(*map(F.lit, slots)), ["s1", "s2"])
     n = n_col.cast("long")
+    return total.select(*keys, F.col("slot").cast("int").alias("slot"), n.alias("n"), *_mean_and_std(n))
+
+
+def _mean_and_std(n: Column) -> tuple[Column, Column]:
+    """Mean and sample deviation of ``n`` values from their sum ``s1`` and sum of squares ``s2``."""
     s1, s2 = F.col("s1"), F.col("s2")
     numer = s2 * n - s1 * s1
     var = F.when(n > 1, numer.cast("double") / (n * (n - 1)).cast("double"))
-    return total.select(
-        *keys, F.col("slot").cast("int").alias("slot"), n.alias("n"),
-        (s1.cast("double") / n.cast("double")).alias("mean"),
-        F.sqrt(F.greatest(var, F.lit(0.0))).alias("std"))
+    return (s1.cast("double") / n.cast("double")).alias("mean"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("std")
 
 
 def score_anomalies(series: DataFrame, baseline: DataFrame, range_start, range_end,
@@ -153,7 +156,35 @@ def score_anomalies(series: DataFrame, baseline: DataFrame, range_start, range_e
         parts = parts.unionByName(series_keys.select(*keys, F.lit(True).alias("chosen")), allowMissingColumns=True)
     found = (parts.groupBy(*keys).agg(F.collect_list("held").alias("held"), F.map_from_entries(F.collect_list("base")).alias("base"), F.bool_or("chosen").alias("chosen"))
              .where("chosen"))
-    zero = F.lit(0).cast(window.schema["actual"].dataType)
+    return _scored(found, window.schema["actual"].dataType, range_start, range_end, grain, slot, threshold, keys)
+
+
+def score_against_baseline(series: DataFrame, baseline: tuple, evaluation: tuple, grain: str = "day", slot: str = "none",
+                           threshold: float = 3.0, keys: list[str] | None = None) -> DataFrame:
+    """Score the ``evaluation`` window of every series against its own ``baseline`` window.
+
+    The same rows as ``score_anomalies`` with ``seasonal_baseline`` gives for
+    all series, but ``series``, which must hold each bucket once, is worked
+    out only once: its baseline sums and its window are taken side by side.
+    """
+    keys = keys or SERIES
+    at, v = F.col("bucket"), F.col("value")
+
+    def within(window):
+        return (at >= to_ts(window[0])) & (at < day_after(window[1]))
+    sums = series.groupBy(*keys, slot_of(at, slot).cast("int").alias("slot")).agg(
+        F.sum(F.when(within(baseline), v)).alias("s1"), F.sum(F.when(within(baseline), v * v)).alias("s2"),
+        F.collect_list(F.when(within(evaluation), F.struct("bucket", v.alias("actual")))).alias("held"))
+    counts = slot_counts(*baseline, grain, slot)
+    n = F.element_at(F.create_map(*[F.lit(x) for pair in counts.items() for x in pair]), F.col("slot")).cast("long")
+    found = sums.groupBy(*keys).agg(F.flatten(F.collect_list("held")).alias("held"),
+                                    F.map_from_entries(F.collect_list(F.struct("slot", F.struct(*_mean_and_std(n))))).alias("base"))
+    return _scored(found, series.schema["value"].dataType, *evaluation, grain, slot, threshold, keys)
+
+
+def _scored(found: DataFrame, kind: T.DataType, range_start, range_end, grain: str, slot: str, threshold: float, keys: list[str]) -> DataFrame:
+    """A row per bucket of the window from one row per series with its ``held`` buckets and its ``base`` by slot."""
+    zero = F.lit(0).cast(kind)
     actual = _exploded(found, [*keys, "base"], "bucket", bucket_calendar(range_start, range_end, grain), {"actual": zero})
     stats = F.element_at("base", slot_of(F.col("bucket"), slot).cast("int"))
     scored = actual.withColumns({

@@ -135,10 +135,7 @@ def _daily_scores(spark: SparkSession, data_dir: str, baseline, evaluation, thre
     lo, hi = min(b0, e0), max(b1, e1)
     lines = _series_lines(spark, data_dir, lo, hi)
     daily = ts.aggregate_series(lines, grain="day")
-    stats = ts.seasonal_baseline(daily, b0, b1, grain="day", slot=slot)
-    keys = daily.select(*ts.SERIES).distinct()
-    return ts.score_anomalies(daily, stats, e0, e1, grain="day", slot=slot, threshold=threshold,
-                              series_keys=keys)
+    return ts.score_against_baseline(daily, baseline, evaluation, grain="day", slot=slot, threshold=threshold)
 
 
 DEFAULT_BASELINE = ("2023-01-01", "2023-12-30")
@@ -295,10 +292,7 @@ def run_time_series(spark: SparkSession, data_dir: str, request: Mapping | str |
     lines = lines.join(qualifying, ["tin", "adg_code"], "left_semi")
 
     sums = ts.aggregate_series(lines, grain, time_col, product, target)
-    stats = ts.seasonal_baseline(sums, b0, b1, grain=grain, slot=slot)
-    keys = sums.select(*ts.SERIES).distinct()
-    scored = ts.score_anomalies(sums, stats, e0, e1, grain=grain, slot=slot, threshold=threshold,
-                                series_keys=keys)
+    scored = ts.score_against_baseline(sums, (b0, b1), (e0, e1), grain=grain, slot=slot, threshold=threshold)
     scored = scored.select("tin", F.col("product").alias("product_group"), (F.to_date("bucket") if grain == "day" else F.col("bucket")).alias(grain),
                            F.col("actual").cast("decimal(24,3)").alias("actual"), "expected", "std", "z",
                            "is_anomaly")

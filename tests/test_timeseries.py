@@ -101,3 +101,21 @@ def test_entity_summary_adds_up_each_day_where_it_is_made(spark, sf001):
 def test_scores_kept_for_the_charts_are_written_as_they_are_made(spark, sf001):
     steps = plans.daily_scores(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in steps[:steps.index("Generate explode")] and "Join" not in steps[:steps.index("Generate explode")]
+
+
+@pytest.mark.parametrize("job", [plans.temporal_summary, plans.entity_summary])
+def test_daily_scores_read_the_lines_once(spark, sf001, job):
+    steps = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.count("Relation [") == 1
+
+
+@pytest.mark.parametrize("slot", ["none", "weekday"])
+def test_scores_in_one_pass_equal_those_in_steps(spark, slot):
+    days = [("a", "x", dt.datetime(2023, 1, d), Decimal(d * d % 7)) for d in range(1, 29)]
+    days += [("b", "x", dt.datetime(2023, 2, 3), Decimal(5)), ("c", "x", dt.datetime(2023, 1, 3), Decimal(-2)), ("a", "x", dt.datetime(2023, 2, 2), Decimal(90))]
+    series = spark.createDataFrame(days, "tin string, product string, bucket timestamp_ntz, value decimal(24,3)")
+    baseline, window = ("2023-01-01", "2023-01-20"), ("2023-01-15", "2023-02-04")
+    stats = ts.seasonal_baseline(series, *baseline, grain="day", slot=slot)
+    steps = ts.score_anomalies(series, stats, *window, grain="day", slot=slot)
+    once = ts.score_against_baseline(series, baseline, window, slot=slot)
+    assert once.count() == 3 * 21 and sorted(map(str, once.collect())) == sorted(map(str, steps.withColumn("actual", F.col("actual").cast("decimal(24,3)")).collect()))
