score_series_requests: shuffle receipt lines once, and sum only those that requests cover

Symptom: 2.6 million receipt lines (0.07 GB) made score_series_requests shuffle 259 MB. All lines were moved to drop copies, then moved again to be summed by day.
Evidence: Both shuffles carried nearly every line, though only a quarter of them lie in the time that requests ask for; lines outside it were dropped after the daily sums.
Fix: Lines are dealt once by taxpayer and day group and joined there with the first and last day that requests ask for. Copies and daily sums are worked out in the same place, without another shuffle.
Effect: at 1 GB of input CPU 1251 -> 866 s, shuffle 2.70 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 51 -> 50 s, peak JVM execution memory of a task 440 -> 352 MB; at 6 GB of input CPU 4181 -> 2912 s, shuffle 16.86 -> 9.44 GB, spill 0.38 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 108 -> 117 s, peak JVM execution memory of a task 1208 -> 747 MB; with hot keys, at 1 GB of input CPU 1056 -> 976 s, shuffle 2.54 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 46 -> 55 s, peak JVM execution memory of a task 440 -> 352 MB.

@@ -27,6 +27,24 @@ def series_cases(requests: DataFrame) -> DataFrame:
             .dropDuplicates(CASE))
 
 
+def covered_lines(cases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Distinct ``lines`` from the first to the last day that the cases of their taxpayer ask for, with canonical ``tin`` and ``adg_code``.
+
+    Raw lines are dealt by taxpayer and ``day_group`` once. Copies of a line
+    meet there, so that neither dropping them nor summing lines by day has to
+    shuffle the lines again, and a large taxpayer spreads over many tasks.
+    """
+    periods = (cases.groupBy(F.col("tin").alias("taxpayer"))
+               .agg(F.min(F.least("start_date", "range_start")).alias("first_day"), F.max(F.greatest("end_date", "range_end")).alias("last_day"))
+               .withColumn("day_group", F.explode(F.sequence(F.lit(0), F.lit(DAY_GROUPS - 1)))))
+    # Only exact copies may be dropped, so the raw number is kept where it is not written in the canonical way.
+    dealt = with_tin(lines, target="taxpayer").withColumns({"tin": F.nullif("tin", "taxpayer"), "day_group": F.dayofmonth("receipt_time") % DAY_GROUPS})
+    # A task holds its share of the periods, one short row for each join key, so that the lines need not be sorted.
+    covered = dealt.join(periods.hint("shuffle_hash"), ["taxpayer", "day_group"]).where(F.to_date("receipt_time").between(F.col("first_day"), F.col("last_day")))
+    return (distinct_lines(covered, ["taxpayer", "day_group", "tin", "receipt_time", "adg_code", "product_group", "amount", "quantity"])
+            .withColumns({"tin": F.col("taxpayer"), "adg_code": normalize_product_code("adg_code")}).drop("taxpayer"))
+
+
 def _days_on(weekday: str, first: str, last: str) -> Column:
     """Days from `first` to `last` that fall on a weekday (Monday 0)."""
     offset = F.pmod(F.col(weekday) - F.weekday(first), F.lit(7))
@@ -36,19 +54,16 @@ def _days_on(weekday: str, first: str, last: str) -> Column:
 def score_cases(cases: DataFrame, lines: DataFrame) -> DataFrame:
     """Per case with at least one series: n_series, actual_sum, expected_sum, n_anomalies and max_abs_z.
 
-    ``lines`` are distinct lines with a canonical ``tin`` and ``adg_code``.
+    ``lines`` are the ``covered_lines`` of the cases.
     They are summed by day first, and a taxpayer's days are dealt over
     ``DAY_GROUPS`` join keys, so many requests for one large taxpayer spread
     over many tasks. Days without sales are counted from the calendar and
     never stored.
     """
-    day_group = (F.dayofmonth("day") % DAY_GROUPS).alias("day_group")
     dealt = cases.withColumn("day_group", F.explode(F.sequence(F.lit(0), F.lit(DAY_GROUPS - 1))))
     in_base, in_range = F.col("day").between(F.col("start_date"), F.col("end_date")), F.col("day").between(F.col("range_start"), F.col("range_end"))
-    daily = (lines.join(cases.select("tin").distinct(), "tin", "left_semi")
-             .groupBy("tin", "adg_code", "product_group", F.to_date("receipt_time").alias("day"))
-             .agg(F.sum("amount").alias("amount"), F.sum("quantity").cast("decimal(18,3)").alias("quantity"))
-             .select("*", day_group)).checkpoint()
+    daily = (lines.groupBy("tin", "day_group", "adg_code", "product_group", F.to_date("receipt_time").alias("day"))
+             .agg(F.sum("amount").alias("amount"), F.sum("quantity").cast("decimal(18,3)").alias("quantity"))).checkpoint()
 
     totals = (dealt.join(daily.groupBy("tin", "day", "day_group").agg(F.sum("amount").alias("amount")), ["tin", "day_group"])
               .where(in_base).groupBy(*CASE).agg(F.sum("amount").alias("total")))
@@ -89,9 +104,7 @@ def answer_series_requests(requests: DataFrame, lines: DataFrame, dest: str) ->
     own rows only. A taxpayer without any series gets counts of 0 and NULLs.
     """
     cases = series_cases(requests).checkpoint()
-    clean = (with_tin(distinct_lines(lines, ["tin", "receipt_time", "adg_code", "product_group", "amount", "quantity"]))
-             .withColumn("adg_code", normalize_product_code("adg_code")))
-    out = (cases.select(*CASE, "usergroup_id", "added_by_user").join(score_cases(cases, clean), CASE, "left")
+    out = (cases.select(*CASE, "usergroup_id", "added_by_user").join(score_cases(cases, covered_lines(cases, lines)), CASE, "left")
            .select(*CASE, F.coalesce("n_series", F.lit(0)).alias("n_series"), "actual_sum", "expected_sum",
                    F.coalesce("n_anomalies", F.lit(0)).cast("long").alias("n_anomalies"), "max_abs_z", "usergroup_id", "added_by_user"))
     (out.repartition("request_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
